@@ -22,7 +22,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order: list, value_cols: l
     (and this one, if ``inclusive``) in ``order`` within ``group_cols``.
 
     ``order`` must be a total order within a group for the result to be
-    deterministic. Group columns must not be NULL.
+    deterministic. NULL group keys form a group of their own.
     """
     order_exprs = _order_exprs(order)
     keyed = (df.repartitionByRange(*[F.col(g) for g in group_cols], *order_exprs)
@@ -38,10 +38,13 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order: list, value_cols: l
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("_pid", *group_cols, *[
         F.coalesce(F.sum(f"_{c}_part").over(off_w), F.lit(0)).alias(f"_{c}_off") for c in value_cols])
-    out = local.join(F.broadcast(offsets), ["_pid", *group_cols])
-    out = out.select(*df.columns, *[(F.col(f"_{c}_local") + F.col(f"_{c}_off")).alias(f"{c}{suffix}")
-                                    for c in value_cols])
-    return out
+    lhs, rhs = local.alias("_l"), F.broadcast(offsets.alias("_r"))
+    cond = [F.col("_l._pid") == F.col("_r._pid")]
+    cond += [F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}")) for g in group_cols]
+    out = lhs.join(rhs, cond)
+    return out.select(*[F.col(f"_l.{c}") for c in df.columns],
+                      *[(F.col(f"_l._{c}_local") + F.col(f"_r._{c}_off")).alias(f"{c}{suffix}")
+                        for c in value_cols])
 
 
 def rank_rows(df: DataFrame, order: list, group_cols: list[str] | None = None,
