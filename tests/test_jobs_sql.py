@@ -14,6 +14,7 @@ CASES = [
     (M.team_game_rows, M.TEAM_GAME_ROWS_SQL, ["game_id", "is_home"]),
     (M.league_table, M.LEAGUE_TABLE_SQL, ["competition_id", "season_id", "team_id"]),
     (M.select_games, M.SELECT_GAMES_SQL, ["game_id"]),
+    (M.search_players, M.SEARCH_PLAYERS_SQL, ["player_id"]),
     (M.position_group, M.POSITION_GROUP_SQL, ["game_id", "player_id", "position_group"]),
     (M.minutes_from_lineups, M.MINUTES_FROM_LINEUPS_SQL, ["player_id"]),
     (M.minutes_from_actions, M.MINUTES_FROM_ACTIONS_SQL, ["player_id"]),

@@ -195,6 +195,10 @@ def search_players(spark: SparkSession, data_dir: str, pattern: str = "zé") ->
     return p.where(F.col("player_name").rlike("(?iu)" + pattern)).select("player_id", "player_name")
 
 
+SEARCH_PLAYERS_SQL = """
+SELECT DISTINCT player_id, player_name FROM players WHERE regexp_matches(player_name, '(?i)zé')"""
+
+
 def position_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appearances grouped into backs, midfielders and forwards (wide players left out)."""
     return reports.position_group_rows(T.read_player_games(spark, data_dir))
