@@ -152,7 +152,7 @@ def build_features(states: DataFrame, fns: Sequence[FeatureFn] = tuple(DEFAULT_F
     return states.select(*keys, *cols)
 
 
-def success_model_frame(actions: DataFrame, fill_value: float = 999.0) -> DataFrame:
+def success_model_frame(actions: DataFrame, fill_value: float = 999.0, carry: Sequence[str] = ()) -> DataFrame:
     """Input frame of the success model, one row per action.
 
     Geometry as the model uses it (goal side of the start point, goal distance
@@ -163,7 +163,7 @@ def success_model_frame(actions: DataFrame, fill_value: float = 999.0) -> DataFr
         "game_id", "action_id", "start_x", "start_y", "end_x", "end_y", "time_seconds",
         geo.action_distance().alias("action_distance"),
         geo.goal_side().alias("_side"),
-        "type_id", "bodypart_id", "result_id", "xg",
+        "type_id", "bodypart_id", "result_id", "xg", *carry,
     )
     df = df.select(
         "game_id", "action_id", "start_x", "start_y", "end_x", "end_y", "time_seconds", "action_distance",
@@ -172,7 +172,7 @@ def success_model_frame(actions: DataFrame, fill_value: float = 999.0) -> DataFr
         vocab.type_name().alias("type_name"),
         vocab.bodypart_name().alias("bodypart_name"),
         F.when(~F.isnan("xg"), F.col("xg")).alias("xg"),
-        binary_outcome().alias("is_success"),
+        binary_outcome().alias("is_success"), *carry,
     )
     df = df.fillna({"xg": 0.0})
     numeric = ["start_x", "start_y", "end_x", "end_y", "time_seconds", "action_distance",
