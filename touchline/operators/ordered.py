@@ -3,7 +3,9 @@
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
 These helpers range-partition the rows instead, number or sum within each
 range partition, and add per-partition offsets taken from a table with at most
-(partitions + groups) rows, which is broadcast.
+(partitions + groups) rows, which is broadcast. They are meant for aggregated
+tables (players, distinct scores); the range-partitioned rows are written to
+the checkpoint folder once, so the plan above them is not evaluated twice.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root
+
 
 def _order_exprs(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -25,8 +29,12 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order: list, value_cols: l
     deterministic. NULL group keys form a group of their own.
     """
     order_exprs = _order_exprs(order)
+    # Both branches below must see the same rows in the same partitions, and the
+    # upstream plan must run once: the range-partitioned rows are checkpointed
+    # to the shared checkpoint folder (a reliable checkpoint, not a local one).
+    checkpoint_root(df.sparkSession)
     keyed = (df.repartitionByRange(*[F.col(g) for g in group_cols], *order_exprs)
-             .withColumn("_pid", F.spark_partition_id()))
+             .withColumn("_pid", F.spark_partition_id())).checkpoint()
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy("_pid", *group_cols).orderBy(*order_exprs)
                .rowsBetween(Window.unboundedPreceding, frame_end))
