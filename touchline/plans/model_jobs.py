@@ -272,7 +272,8 @@ def vaep_value_job(spark: SparkSession, data_dir: str, n_trees: int = 50, depth:
     carry = ["team_id", "type_id", "result_id", "period_id", "time_seconds", "scores", "concedes"]
     test_x, names = value_models.value_feature_frame(test_states, carry=carry)
     test_x.write.mode("overwrite").partitionBy("scenario").parquet(f"{d}/features")
-    scored = value_models.predict(models, value_models.assemble(test_x, names)).drop("features")
+    stored_x = spark.read.parquet(f"{d}/features").select(*test_x.columns)
+    scored = value_models.predict(models, value_models.assemble(stored_x, names)).drop("features")
     preds = scored.select("scenario", "game_id", "action_id", *carry, "p_scores", "p_concedes")
     preds.write.mode("overwrite").partitionBy("scenario").parquet(f"{d}/predictions")
     stored = spark.read.parquet(f"{d}/predictions")
