@@ -83,3 +83,16 @@ def test_vaep_value_job(spark, sf_dir):
     labels = spark.read.parquet(f"{d}/labels").where("scenario = 'actual'")
     joined = vals.where("scenario = 'actual'").join(labels.drop("scenario"), ["game_id", "action_id"])
     assert auc(joined.withColumn("y", F.col("scores").cast("int")), "p_scores", "y") > 0.5
+
+
+def test_model_action_report_is_consistent(spark, sf_dir):
+    from touchline.plans import report_jobs
+    rep = report_jobs.model_action_report(spark, sf_dir).toPandas()
+    vals = M.vaep_value_job(spark, sf_dir).where("scenario = 'actual'").toPandas()
+    assert len(rep) == len(vals) and not rep.duplicated(["game_id", "action_id"]).any()
+    gap = (rep.vaep_adjusted_offensive + rep.vaep_adjusted_defensive - rep.vaep_adjusted).abs().max()
+    assert gap < 1e-12
+    assert ((rep.p_success * rep.vaep_success_off - rep.vaep_adjusted_offensive).abs() < 1e-12).all()
+    board = report_jobs.model_pass_leaderboard(spark, sf_dir).toPandas().sort_values("rank")
+    assert list(board["rank"]) == list(range(1, len(board) + 1))
+    assert (board.vaep_adjusted_total.diff().dropna() <= 1e-12).all()
