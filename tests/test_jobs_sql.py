@@ -1,4 +1,4 @@
-"""Library jobs against their reference SQL, on the scaled tables and on the
+"""Library jobs against their SQL statements, on the scaled tables and on the
 small tables with nulls, copies and repeated keys."""
 
 import pytest

@@ -341,7 +341,7 @@ def value_quantiles(values: DataFrame, col: str = "vaep_value", accuracy: int =
 def similar_actions(report_with_geometry: DataFrame, p_range=(0.45, 0.55), length_range=(20.0, 30.0),
                     x_range=(35.0, 70.0), y_range=(23.0, 45.0), min_end_x: float = 70.0,
                     max_end_y: float = 23.0, min_start_x: float = 52.5, pass_type: int = 0) -> DataFrame:
-    """Passes near a reference situation, with success probability and adjusted
+    """Passes near a given situation, with success probability and adjusted
     value rounded to 4 places (halves to even)."""
     r = report_with_geometry
     d = geo.action_distance()
