@@ -68,7 +68,9 @@ def read_match_data(spark: SparkSession, store_dir: str, competition_id: int, se
     return acts.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
 
 
-GAME_BUCKETS = 64
+# Buckets of the upsert store: a delivery rewrites only the buckets of its games,
+# about 1/1024 of the store per touched bucket.
+GAME_BUCKETS = 1024
 
 
 def game_bucket(buckets: int = GAME_BUCKETS):
@@ -78,7 +80,8 @@ def game_bucket(buckets: int = GAME_BUCKETS):
 def write_game_store(actions: DataFrame, store_dir: str, buckets: int = GAME_BUCKETS) -> None:
     """Write ``actions`` as a fresh store partitioned by game bucket."""
     (actions.withColumn("game_bucket", game_bucket(buckets))
-            .repartition("game_bucket").sortWithinPartitions("game_id", "action_id")
+            .repartitionByRange("game_bucket", "game_id")
+            .sortWithinPartitions("game_bucket", "game_id", "action_id")
             .write.mode("overwrite").partitionBy("game_bucket").parquet(store_dir))
 
 
@@ -90,20 +93,25 @@ def replace_games(spark: SparkSession, store_dir: str, delivery: DataFrame, stag
                   buckets: int = GAME_BUCKETS) -> None:
     """Replace every game present in ``delivery`` by the delivery's rows.
 
-    The new contents of the touched buckets are staged first, then swapped in
-    with dynamic partition overwrite. A stop before the swap leaves the store
-    as it was; a stop during the swap leaves each bucket, and so each game,
-    entirely old or new; a rerun rebuilds the same buckets from the same rows.
+    The new contents of the touched buckets (their other games plus the
+    delivery) are first written to ``staging_dir``, which belongs to this one
+    delivery; then they are swapped in with dynamic partition overwrite. A stop
+    before the staging table is complete leaves the store as it was. A stop
+    during the swap can leave some buckets replaced and others not; a rerun
+    finds the complete staging table and swaps it in again without reading
+    the store, so no game is lost and every game ends entirely new.
     """
-    store = spark.read.parquet(store_dir)
-    cols = [c for c in store.columns if c != "game_bucket"]
-    dl = delivery.select(*cols).withColumn("game_bucket", game_bucket(buckets))
-    touched = dl.select("game_bucket").distinct()
-    games = dl.select("game_id").distinct()
-    kept = (store.join(touched, "game_bucket", "left_semi").join(games, "game_id", "left_anti")
-            .select(*cols, "game_bucket"))
-    (kept.unionByName(dl).repartition("game_bucket").sortWithinPartitions("game_id", "action_id")
-         .write.mode("overwrite").partitionBy("game_bucket").parquet(staging_dir))
+    if not path_exists(spark, f"{staging_dir}/_SUCCESS"):
+        store = spark.read.parquet(store_dir)
+        cols = [c for c in store.columns if c != "game_bucket"]
+        dl = delivery.select(*cols).withColumn("game_bucket", game_bucket(buckets))
+        touched = dl.select("game_bucket").distinct()
+        games = dl.select("game_id").distinct()
+        kept = (store.join(touched, "game_bucket", "left_semi").join(games, "game_id", "left_anti")
+                .select(*cols, "game_bucket"))
+        (kept.unionByName(dl).repartitionByRange("game_bucket", "game_id")
+             .sortWithinPartitions("game_bucket", "game_id", "action_id")
+             .write.mode("overwrite").partitionBy("game_bucket").parquet(staging_dir))
     staged = spark.read.parquet(staging_dir)
-    (staged.select(*cols, "game_bucket").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("game_bucket").parquet(store_dir))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("game_bucket").parquet(store_dir))
