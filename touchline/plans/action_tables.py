@@ -288,17 +288,19 @@ SELECT type_id, {vocab.sql_lookup(vocab.ACTION_TYPES, 'type_id')} AS type_name,
 def goal_buildup(spark: SparkSession, data_dir: str, nth: int = 3, offsets: Sequence[int] = (0, -4, -2, -1)) -> DataFrame:
     """The nth goal of every game and the actions ``offsets`` before it.
 
-    Goals are numbered per game (a bounded window); the build-up rows are an
-    equi-join on (game, goal action id + offset).
+    One pass per game: a running count numbers the goals, a game-wide window
+    carries the nth goal's action id to every row, and the rows at the wanted
+    offsets are kept, so the actions are read and shuffled once.
     """
     acts = _actions(spark, data_dir, by_game=True)
-    w = Window.partitionBy("game_id").orderBy("period_id", "action_id")
-    chosen = (_goals(acts).withColumn("_k", F.row_number().over(w)).where(F.col("_k") == nth)
-              .select("game_id", F.col("action_id").alias("goal_action_id")))
-    wanted = chosen.select("game_id", "goal_action_id",
-                           F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset"))
-    wanted = wanted.withColumn("action_id", F.col("goal_action_id") + F.col("offset"))
-    rows = wanted.join(acts, ["game_id", "action_id"])
+    is_goal = F.coalesce((F.col("type_id") == 11) & (F.col("result_id") == 1), F.lit(False))
+    ordered = Window.partitionBy("game_id").orderBy("period_id", "action_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = acts.withColumn("_k", F.sum(is_goal.cast("int")).over(ordered))
+    chosen = F.min(F.when(is_goal & (F.col("_k") == nth), F.col("action_id"))).over(Window.partitionBy("game_id"))
+    rows = (numbered.withColumn("goal_action_id", chosen)
+            .withColumn("offset", (F.col("action_id") - F.col("goal_action_id")).cast("int"))
+            .where(F.col("offset").isin(*offsets)))
     return rows.select("game_id", "offset", "goal_action_id", "action_id", "period_id", "time_seconds",
                        "team_id", "player_id", "type_id", clock.clock_label().alias("clock"))
 
