@@ -89,6 +89,18 @@ def minutes_from_actions(actions: DataFrame, player_games: DataFrame) -> DataFra
     )
 
 
+def minutes_from_report(report: DataFrame) -> DataFrame:
+    """``minutes_from_actions`` computed from the action report, which already
+    carries each action's line-up minutes: per player, the largest minutes per
+    game with an action, summed."""
+    per_game = (report.where(F.col("player_id").isNotNull())
+                .groupBy("player_id", "game_id").agg(F.max("minutes_played").alias("_m")))
+    return per_game.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("season_minutes"),
+    )
+
+
 def modal(col: str):
     """Most frequent non-NULL value, ties to the lowest; NULL when none."""
     return F.mode(F.col(col), True)

@@ -16,7 +16,6 @@ from touchline.functions import geometry as geo
 from touchline.functions import vocab
 from touchline.operators import features, gamestate
 from touchline.operators.ordered import rank_rows
-from touchline.operators.splits import restrict
 from touchline.sources import tables as T
 
 DISTINCT_ACTIONS_SQL = """a AS (
@@ -347,12 +346,18 @@ FROM a CROSS JOIN (VALUES ('actual'), ('success'), ('fail')) AS s(scenario)"""
 
 
 def restrict_to_split(spark: SparkSession, data_dir: str, max_game_day: int = 19) -> DataFrame:
-    """Actions of the games with game_day <= max_game_day ('in') and all others ('out')."""
+    """Actions of the games with game_day <= max_game_day ('in') and all others ('out').
+
+    One left join against the chosen game ids tags every action, so the
+    actions are read once for both modes (``operators.splits.restrict`` keeps
+    one side only).
+    """
     acts = _actions(spark, data_dir).select("game_id", "action_id")
-    chosen = T.read_games(spark, data_dir).where(F.col("game_day") <= max_game_day).select("game_id")
-    inside = restrict(acts, chosen, ["game_id"], keep=True).withColumn("mode", F.lit("in"))
-    outside = restrict(acts, chosen, ["game_id"], keep=False).withColumn("mode", F.lit("out"))
-    return inside.unionByName(outside).select("mode", "game_id", "action_id")
+    chosen = (T.read_games(spark, data_dir).where(F.col("game_day") <= max_game_day)
+              .select("game_id").distinct().withColumn("_in", F.lit(True)))
+    tagged = acts.join(chosen, "game_id", "left")
+    mode = F.when(F.col("_in"), F.lit("in")).otherwise(F.lit("out"))
+    return tagged.select(mode.alias("mode"), "game_id", "action_id")
 
 
 RESTRICT_TO_SPLIT_SQL = """
