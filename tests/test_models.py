@@ -1,6 +1,5 @@
 """Model jobs: probabilities, held-out quality and saved-model behaviour."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -6,6 +6,11 @@ checkpoint), and writes every micro-batch into its own folder with overwrite.
 Replaying a batch after a stop therefore rewrites the same folder with the
 same rows, and restarting from the checkpoint neither loses nor repeats an
 event.
+
+The de-duplication state holds every event id seen (events carry no event
+time to expire it by), so it lives in the RocksDB state store, on local disk
+of the executors and in the checkpoint, rather than on the JVM heap, unless
+the session already names a state store provider.
 """
 
 from __future__ import annotations
@@ -17,10 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.sources import raw_events as R
 from touchline.sources.schemas import RAW_EVENT_SCHEMA
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_landing(spark: SparkSession, source_dir: str, games: DataFrame, landed_dir: str,
                   quarantine_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None):
+        spark.conf.set(provider, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
