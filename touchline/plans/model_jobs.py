@@ -21,7 +21,7 @@ from touchline.operators import features as feat
 from touchline.operators import gamestate, metrics, splits, valuation
 from touchline.plans import action_tables, split_jobs
 from touchline.plans.store_jobs import job_dir
-from touchline.session import checkpoint_root
+from touchline.session import checkpoint_root, training_frame
 from touchline.sources import store
 from touchline.sources import tables as T
 
@@ -67,7 +67,7 @@ def fit_or_load_success(spark: SparkSession, data_dir: str, train: DataFrame,
     path = f"{d}/{name}"
     if not refit and _exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    fitted = success.success_pipeline(params, extra_numeric=extra_numeric).fit(train.checkpoint())
+    fitted = success.success_pipeline(params, extra_numeric=extra_numeric).fit(training_frame(train))
     fitted.write().overwrite().save(path)
     return fitted
 
@@ -147,7 +147,7 @@ def fit_or_load_additive(spark: SparkSession, data_dir: str, train: DataFrame, m
     path = f"{d}/{name or f'model_{max_bins}_bins'}"
     if name is None and _exists(spark, f"{path}/_SUCCESS"):
         return add.AdditiveModel.load(spark, path)
-    model = add.fit_additive(train.checkpoint(), feat.BASE_NUMERIC, feat.BASE_CATEGORIES, success.LABEL,
+    model = add.fit_additive(training_frame(train), feat.BASE_NUMERIC, feat.BASE_CATEGORIES, success.LABEL,
                              max_bins=max_bins)
     model.save(spark, path)
     return model
@@ -190,13 +190,13 @@ def learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] = LE
                    bins: Sequence[int] = LEARNING_BINS, seed: int = 42) -> DataFrame:
     """Test Brier score of the additive model by training size and bin count."""
     train, test = model_frames(spark, data_dir)
-    train = train.checkpoint()
+    train = training_frame(train)
     test = test.checkpoint()
     n_train = train.count()
     capped = sorted({min(s, n_train) for s in sizes})
     rows = []
     for n in capped:
-        sample = splits.sample_exact(train, KEYS, n, seed).checkpoint()
+        sample = training_frame(splits.sample_exact(train, KEYS, n, seed))
         for b in bins:
             model = add.fit_additive(sample, feat.BASE_NUMERIC, feat.BASE_CATEGORIES, success.LABEL, max_bins=b)
             scored = model.contributions(test)
@@ -237,7 +237,7 @@ def shot_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     and a linear minute term, fitted on all shots and scoring them; fit
     statistics are written beside the model."""
     d = job_dir(spark, "shot_goal_model", data_dir)
-    shots = action_tables.shot_features_of(T.read_actions(spark, data_dir, by_game=False)).checkpoint()
+    shots = training_frame(action_tables.shot_features_of(T.read_actions(spark, data_dir, by_game=False)))
     gam = shot_gam.fit_shot_gam(shots, ["dist_to_goal", "angle"], ["minute"], "is_goal")
     spark.createDataFrame([(k, v) for k, v in gam.stats.items()], "statistic string, value double") \
         .write.mode("overwrite").parquet(f"{d}/fit_statistics")
@@ -261,8 +261,8 @@ def vaep_value_job(spark: SparkSession, data_dir: str, n_trees: int = 50, depth:
 
     train_states = feat.states_for_features(labelled.where(F.col("split") == "train"), games, 1)
     train_x, names = value_models.value_feature_frame(train_states, carry=["scores", "concedes"])
-    train_x = value_models.assemble(train_x, names).select("game_id", "action_id", "features",
-                                                           "scores", "concedes").checkpoint()
+    train_x = training_frame(value_models.assemble(train_x, names).select("game_id", "action_id", "features",
+                                                                          "scores", "concedes"))
     models = value_models.fit_value_models(train_x, n_trees, depth)
     for label, m in models.items():
         m.write().overwrite().save(f"{d}/model_{label}")

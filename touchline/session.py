@@ -72,3 +72,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def training_frame(df):
+    """A model's training rows, spread over all cores and checkpointed once.
+
+    Fitting scans the rows many times; adaptive execution may have coalesced a
+    small input into a few partitions, so the rows are spread round-robin over
+    the default parallelism first, then written to the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    return df.repartition(spark.sparkContext.defaultParallelism).checkpoint()
