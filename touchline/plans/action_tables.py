@@ -26,8 +26,16 @@ DISTINCT_ACTIONS_SQL = """a AS (
 )"""
 
 
-def _actions(spark: SparkSession, d: str, by_game: bool = False) -> DataFrame:
-    return T.read_actions(spark, d, by_game=by_game)
+def _actions(spark: SparkSession, d: str, by_game: bool = False, where=None) -> DataFrame:
+    return T.read_actions(spark, d, by_game=by_game, where=where)
+
+
+def plain_shots():
+    return F.col("type_id") == 11
+
+
+def plain_goals():
+    return (F.col("type_id") == 11) & (F.col("result_id") == 1)
 
 
 def action_geometry_of(actions: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def shot_features_of(actions: DataFrame, shot_type: int = 11,
 
 
 def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shot_features_of(_actions(spark, data_dir))
+    return shot_features_of(_actions(spark, data_dir, where=plain_shots()))
 
 
 SHOT_FEATURES_SQL = "WITH " + DISTINCT_ACTIONS_SQL + """,
@@ -249,7 +257,7 @@ def _goals(actions: DataFrame, goal_types: Sequence[int] = (11,)) -> DataFrame:
 
 def goals_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals per fifteen-minute phase, 0 for an empty phase."""
-    goals = _goals(_actions(spark, data_dir)).withColumn("minute", clock.match_minute())
+    goals = _goals(_actions(spark, data_dir, where=plain_goals())).withColumn("minute", clock.match_minute())
     counts = goals.groupBy(clock.match_phase().alias("phase")).agg(F.count(F.lit(1)).alias("goals"))
     phases = spark.createDataFrame([(p, i + 1) for i, p in enumerate(clock.PHASE_LABELS)],
                                    "phase string, phase_order int")
@@ -318,7 +326,7 @@ FROM g CROSS JOIN o JOIN a ON a.game_id = g.game_id AND a.action_id = g.goal_act
 def find_goals(spark: SparkSession, data_dir: str, game_id: int | None = None,
                player_id: int | None = None) -> DataFrame:
     """Goals from plain shots, optionally for one game or one player."""
-    goals = _goals(_actions(spark, data_dir))
+    goals = _goals(_actions(spark, data_dir, where=plain_goals()))
     if game_id is not None:
         goals = goals.where(F.col("game_id") == game_id)
     if player_id is not None:

@@ -308,7 +308,7 @@ SELECT a.game_id, a.action_id, a.original_event_id, s.xg FROM a LEFT JOIN s ON s
 
 def team_xg_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals against the provider's xG per team and competition-season (own goals not counted)."""
-    acts = T.read_actions(spark, data_dir, by_game=False).where(F.col("type_id").isin(*vocab.SHOT_TYPES))
+    acts = T.read_actions(spark, data_dir, by_game=False, where=F.col("type_id").isin(*vocab.SHOT_TYPES))
     g = T.read_games(spark, data_dir).select("game_id", "competition_id", "season_id")
     shots = acts.join(g, "game_id")
     return shots.groupBy("competition_id", "season_id", "team_id").agg(

@@ -237,7 +237,8 @@ def shot_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     and a linear minute term, fitted on all shots and scoring them; fit
     statistics are written beside the model."""
     d = job_dir(spark, "shot_goal_model", data_dir)
-    shots = training_frame(action_tables.shot_features_of(T.read_actions(spark, data_dir, by_game=False)))
+    shots = training_frame(action_tables.shot_features_of(
+        T.read_actions(spark, data_dir, by_game=False, where=action_tables.plain_shots())))
     gam = shot_gam.fit_shot_gam(shots, ["dist_to_goal", "angle"], ["minute"], "is_goal")
     spark.createDataFrame([(k, v) for k, v in gam.stats.items()], "statistic string, value double") \
         .write.mode("overwrite").parquet(f"{d}/fit_statistics")

@@ -17,8 +17,9 @@ from touchline.sources import tables as T
 
 
 def scored_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    acts = T.read_actions(spark, data_dir, by_game=False)
-    shots = acts.where(F.col("type_id").isin(*SHOT_TYPES) & F.col("result_id").isNotNull() & F.col("xg").isNotNull())
+    usable = (F.col("type_id").isin(*SHOT_TYPES) & F.col("result_id").isNotNull()
+              & F.col("xg").isNotNull() & ~F.isnan("xg"))
+    shots = T.read_actions(spark, data_dir, by_game=False, where=usable)
     return shots.select("type_id", F.col("xg").alias("p"), feat.binary_outcome().alias("y"))
 
 

@@ -36,12 +36,18 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     return actions.withColumn("xg", F.when(~F.isnan("xg"), F.col("xg")))
 
 
-def distinct_actions(actions: DataFrame, by_game: bool = True) -> DataFrame:
+def distinct_actions(actions: DataFrame, by_game: bool = True, where=None) -> DataFrame:
     """One row per (game_id, action_id), NaN xG as NULL.
 
     With ``by_game`` the rows are hash-partitioned by game first; Spark then
     reuses that partitioning for the de-duplication and for windows per game.
+    ``where`` filters before the de-duplication (copies are exact, so the rows
+    kept are the same), which lets the filter reach the Parquet scan and keeps
+    the other rows out of the shuffle; use it for row filters only, never
+    before a window over neighbouring actions.
     """
+    if where is not None:
+        actions = actions.where(where)
     df = actions.repartition("game_id") if by_game else actions
     return clean_actions(df.dropDuplicates(["game_id", "action_id"]))
 
@@ -51,8 +57,8 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def read_actions(spark: SparkSession, data_dir: str, by_game: bool = True) -> DataFrame:
-    return distinct_actions(read_table(spark, data_dir, "actions"), by_game=by_game)
+def read_actions(spark: SparkSession, data_dir: str, by_game: bool = True, where=None) -> DataFrame:
+    return distinct_actions(read_table(spark, data_dir, "actions"), by_game=by_game, where=where)
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
