@@ -94,3 +94,32 @@ def test_sample_exact_size_and_stability(spark):
     s2 = splits.sample_exact(df.repartition(6), ["game_id", "action_id"], 37).toPandas()
     assert len(s1) == 37 and set(s1.action_id) == set(s2.action_id)
     assert len(splits.sample_exact(df, ["game_id", "action_id"], 5000).toPandas()) == 500
+
+
+def test_labels_near_a_goal_and_custom_label_functions(spark):
+    from touchline.operators import gamestate
+    # odd action ids are team 1's, even ones team 2's: team 2 scores at action 10,
+    # and team 2's own goal at action 20 counts for team 1
+    rows = [(1, i, 1, float(i), 1 if i % 2 else 2, 11 if i == 10 else 0, 1 if i == 10 else (3 if i == 20 else 1))
+            for i in range(25)]
+    df = spark.createDataFrame(rows, "game_id long, action_id long, period_id int, time_seconds double, "
+                                     "team_id long, type_id int, result_id int")
+    lab = {r["action_id"]: r for r in gamestate.vaep_labels(df).collect()}
+    assert lab[1]["concedes"] and not lab[1]["scores"]  # the goal is exactly 9 rows ahead
+    assert not lab[0]["scores"] and not lab[0]["concedes"]  # and 10 rows ahead of action 0
+    assert lab[2]["scores"] and lab[10]["scores"] and lab[10]["goal_from_shot"]
+    assert lab[11]["scores"] and lab[12]["concedes"] and not lab[20]["goal_from_shot"]
+    short = lambda horizon, parts: gamestate.scores(1, parts).alias("scores_now")
+    custom = {r["action_id"]: r["scores_now"] for r in gamestate.build_labels(df, [short]).collect()}
+    assert custom[10] and not custom[9]
+
+
+def test_union_batches_and_labels(spark):
+    from touchline.functions import clock
+    from touchline.sources.tables import union_batches
+    a = spark.createDataFrame([(1, 2)], "game_id long, action_id long")
+    b = spark.createDataFrame([(3, "x")], "game_id long, note string")
+    rows = union_batches([a, b]).orderBy("game_id").collect()
+    assert rows[0]["note"] is None and rows[1]["action_id"] is None
+    got = spark.createDataFrame([(1, 10)], "game_id long, action_id long").select(clock.action_label()).first()[0]
+    assert got == "1_10"

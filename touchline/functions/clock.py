@@ -43,3 +43,15 @@ def clock_label(seconds="time_seconds") -> Column:
     s = _col(seconds)
     return F.format_string("%dm%ds", F.floor(s / 60).cast("long"),
                            F.pmod(F.floor(s), F.lit(60)).cast("long"))
+
+
+def goal_caption(date="game_date", home="home_team_name", home_score="home_score", away_score="away_score",
+                 away="away_team_name", minute="minute") -> Column:
+    """'<date> <home> <h>-<a> <away> <minute + 1>'' for a goal picture or table."""
+    return F.format_string("%s %s %d-%d %s %d'", F.date_format(_col(date), "yyyy-MM-dd"), _col(home),
+                           _col(home_score), _col(away_score), _col(away), _col(minute) + 1)
+
+
+def action_label(game="game_id", action="action_id") -> Column:
+    """'<game>_<action>', a readable id for display (the key stays the two columns)."""
+    return F.concat_ws("_", _col(game).cast("string"), _col(action).cast("string"))

@@ -73,18 +73,44 @@ def running_score(df: DataFrame, part_cols: Sequence[str] = ()) -> DataFrame:
     return df.drop("_side_a", "_goal_a", "_goal_b")
 
 
-def vaep_labels(df: DataFrame, part_cols: Sequence[str] = (), horizon: int = 10) -> DataFrame:
-    """Add scores, concedes (a goal within this and the next horizon-1 actions
-    of the game) and goal_from_shot."""
-    df = with_side_goals(df, part_cols)
+def scores(horizon: int, part_cols: Sequence[str] = ()) -> Column:
+    """The acting team gets a goal within this and the next horizon-1 actions."""
     ahead = game_window(part_cols).rowsBetween(0, horizon - 1)
     a = F.max("_goal_a").over(ahead) == 1
     b = F.max("_goal_b").over(ahead) == 1
-    on_a = F.col("team_id") == F.col("_side_a")
-    df = (df.withColumn("scores", F.when(on_a, a).otherwise(b))
-            .withColumn("concedes", F.when(on_a, b).otherwise(a))
-            .withColumn("goal_from_shot", is_shot_goal()))
-    return df.drop("_side_a", "_goal_a", "_goal_b")
+    return F.when(F.col("team_id") == F.col("_side_a"), a).otherwise(b).alias("scores")
+
+
+def concedes(horizon: int, part_cols: Sequence[str] = ()) -> Column:
+    """The other team gets a goal within this and the next horizon-1 actions."""
+    ahead = game_window(part_cols).rowsBetween(0, horizon - 1)
+    a = F.max("_goal_a").over(ahead) == 1
+    b = F.max("_goal_b").over(ahead) == 1
+    return F.when(F.col("team_id") == F.col("_side_a"), b).otherwise(a).alias("concedes")
+
+
+def goal_from_shot(horizon: int, part_cols: Sequence[str] = ()) -> Column:
+    """The action is a scoring shot of any kind."""
+    return is_shot_goal().alias("goal_from_shot")
+
+
+DEFAULT_LABELS = [scores, concedes, goal_from_shot]
+
+
+def build_labels(df: DataFrame, fns=tuple(DEFAULT_LABELS), part_cols: Sequence[str] = (),
+                 horizon: int = 10) -> DataFrame:
+    """Apply label functions (``fn(horizon, part_cols) -> Column``) over the
+    per-side goal flags (``_goal_a``, ``_goal_b``, ``_side_a``) of each game;
+    the extension point for labels of other horizons or kinds."""
+    flagged = with_side_goals(df, part_cols)
+    out = flagged.select("*", *[fn(horizon, part_cols) for fn in fns])
+    return out.drop("_side_a", "_goal_a", "_goal_b")
+
+
+def vaep_labels(df: DataFrame, part_cols: Sequence[str] = (), horizon: int = 10) -> DataFrame:
+    """Add scores, concedes (a goal within this and the next horizon-1 actions
+    of the game) and goal_from_shot."""
+    return build_labels(df, DEFAULT_LABELS, part_cols, horizon)
 
 
 STATE_COLUMNS = ("team_id", "type_id", "result_id", "bodypart_id", "period_id",

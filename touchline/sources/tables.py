@@ -71,3 +71,13 @@ def read_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by(read_table(spark, data_dir, "competitions"), "competition_id", "season_id")
+
+
+def union_batches(frames) -> DataFrame:
+    """UNION ALL of per-game or per-season frames by column name; a column
+    missing from a frame is NULL there."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
