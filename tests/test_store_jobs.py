@@ -54,3 +54,20 @@ def test_extract_appearances_shape(spark, sf_dir):
     assert (apps.minutes_played >= 0).all()
     starters = apps[apps.is_starter].groupby(["game_id", "team_id"]).size()
     assert (starters <= 11).all()
+
+
+def test_read_event_files_takes_game_from_file_name(spark):
+    import json
+
+    from touchline.sources import raw_events
+    folder = _out()
+    # made-up events of two games, one JSON array per game file, without game ids inside
+    for game, n in ((3000001, 3), (3000002, 2)):
+        events = [{"id": f"g{game}-{i}", "index": i + 1, "period": 1, "timestamp": "00:00:01.000", "minute": 0,
+                   "second": 1, "type": "Pass", "team_id": 7, "location": [60.0, 40.0],
+                   "pass": {"end_location": [70.0, 40.0], "outcome": None}} for i in range(n)]
+        with open(os.path.join(folder, f"{game}.json"), "w", encoding="utf-8") as fh:
+            json.dump(events, fh)
+    df = raw_events.read_event_files(spark, folder).toPandas()
+    assert sorted(df.groupby("game_id").size().to_dict().items()) == [(3000001, 3), (3000002, 2)]
+    assert df["pass"].apply(lambda p: p["end_location"][0]).eq(70.0).all()
