@@ -97,7 +97,7 @@ def roc_curve(df: DataFrame, p: str = "p", y: str = "y") -> DataFrame:
     counts = df.groupBy(F.col(p).alias("threshold")).agg(
         F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) != 1).alias("_neg"))
     cum = prefix_sums(counts, [], [F.col("threshold").desc()], ["_pos", "_neg"], inclusive=True, suffix="_ge")
-    totals = counts.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N")).first()
+    totals = cum.agg(F.max("_pos_ge").alias("P"), F.max("_neg_ge").alias("N")).first()
     P, N = totals["P"] or 0, totals["N"] or 0
     rate = lambda c, d: (F.col(c) / F.lit(d)) if d else F.lit(None).cast("double")
     return cum.select("threshold", F.col("_pos_ge").alias("tp"), F.col("_neg_ge").alias("fp"),

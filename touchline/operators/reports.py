@@ -23,6 +23,7 @@ from touchline.functions import geometry as geo
 from touchline.functions.vocab import type_name
 from touchline.operators.ordered import rank_rows
 from touchline.operators.valuation import scenario_wide
+from touchline.session import checkpoint_root
 
 REPORT_TYPES = {0: "pass", 1: "cross", 21: "dribble", 11: "shot"}
 POSITION_WORDS = ("back", "midfield", "forward")
@@ -319,9 +320,14 @@ def first_actions(values: DataFrame, n: int = 200) -> DataFrame:
 def value_histogram(spark: SparkSession, df: DataFrame, col: str = "vaep_adjusted", bins: int = 20) -> DataFrame:
     """Equal-width histogram of ``col``; the maximum lands in the last bin.
 
-    The two bounds are one scalar aggregate; counting runs per partition with
-    a partial aggregation, and empty bins are filled from a range of bin ids.
+    The values are checkpointed as one column, so the plan that produces them
+    runs once; the two bounds are one scalar aggregate; counting runs per
+    partition with a partial aggregation, and empty bins are filled from a
+    range of bin ids.
     """
+    # the bounds and the counts both read the values: keep one column, once
+    checkpoint_root(spark)
+    df = df.select(col).checkpoint()
     bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     ids = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
