@@ -207,6 +207,19 @@ def position_action_stats(report: DataFrame, lineup_minutes: DataFrame,
         "total_minutes_played")
 
 
+def position_average_player(position_stats: DataFrame) -> DataFrame:
+    """The average player of each position group and action type: means over
+    players of their counts and value sums, and pooled value per 90 minutes."""
+    return position_stats.groupBy("position_group", "type_name").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        F.avg("n_actions").alias("n_actions_mean"),
+        F.avg("vaep_sum").alias("vaep_sum_mean"),
+        F.avg("vaep_adjusted_sum").alias("vaep_adjusted_sum_mean"),
+        F.avg("p_success_mean").alias("p_success_mean"),
+        F.try_divide(90 * F.sum("vaep_adjusted_sum"), F.sum("total_minutes_played")).alias("vaep_adjusted_per_90"),
+    )
+
+
 def player_leaderboard(position_stats: DataFrame) -> DataFrame:
     """Rank players by vaep_sum within (position_group, type_name), ties by player_id."""
     ranked = rank_rows(position_stats.select("position_group", "type_name", "player_id", "vaep_sum"),
