@@ -95,3 +95,26 @@ def test_model_action_report_is_consistent(spark, sf_dir):
     board = report_jobs.model_pass_leaderboard(spark, sf_dir).toPandas().sort_values("rank")
     assert list(board["rank"]) == list(range(1, len(board) + 1))
     assert (board.vaep_adjusted_total.diff().dropna() <= 1e-12).all()
+
+
+def test_learning_curve_pairs(spark, sf_dir):
+    lc = M.learning_curve(spark, sf_dir).toPandas()
+    train, _ = M.model_frames(spark, sf_dir)
+    n_train = train.count()
+    sizes = sorted({min(s, n_train) for s in M.LEARNING_SIZES})
+    assert sorted(zip(lc.n_train, lc.max_bins)) == sorted((n, b) for n in sizes for b in M.LEARNING_BINS)
+    assert lc.brier.between(0, 1).all()
+
+
+def test_compare_predictions_match_the_models(spark, sf_dir):
+    cp = M.compare_predictions(spark, sf_dir).toPandas()
+    assert len(cp) == 3 and not cp.duplicated(["game_id", "action_id"]).any()
+    gbt = M.success_model_job(spark, sf_dir).toPandas()
+    add = M.additive_success_model(spark, sf_dir).toPandas()
+    m = cp.merge(gbt, on=["game_id", "action_id"], suffixes=("", "_job")).merge(
+        add, on=["game_id", "action_id"], suffixes=("", "_add"))
+    assert len(m) == 3
+    assert (m.p_success - m.p_success_job).abs().max() < 1e-12
+    assert (m.p_success_additive - m.p_success_additive_add).abs().max() < 1e-9
+    again = M.compare_predictions(spark, sf_dir).toPandas()
+    assert set(zip(again.game_id, again.action_id)) == set(zip(cp.game_id, cp.action_id))
