@@ -123,3 +123,18 @@ def test_union_batches_and_labels(spark):
     assert rows[0]["note"] is None and rows[1]["action_id"] is None
     got = spark.createDataFrame([(1, 10)], "game_id long, action_id long").select(clock.action_label()).first()[0]
     assert got == "1_10"
+
+
+def test_atomic_values_reset_only_after_goal_rows(spark):
+    from touchline.operators import valuation
+    # action 1 follows a 100 s gap and a period change: no reset in the atomic chain;
+    # action 2 is a goal row (type 26), so action 3 starts from zero
+    rows = [(1, 0, 1, 10, 0, 0.10, 0.05), (1, 1, 2, 10, 0, 0.30, 0.02), (1, 2, 2, 20, 26, 0.90, 0.01),
+            (1, 3, 2, 10, 0, 0.20, 0.04)]
+    df = spark.createDataFrame(rows, "game_id long, action_id long, period_id int, team_id long, type_id int, "
+                                     "p_scores double, p_concedes double")
+    v = {r["action_id"]: r for r in valuation.atomic_action_values(df).collect()}
+    assert v[0]["vaep_value"] == pytest.approx(0.0)
+    assert v[1]["offensive_value"] == pytest.approx(0.20) and v[1]["defensive_value"] == pytest.approx(0.03)
+    assert v[2]["offensive_value"] == pytest.approx(0.90 - 0.02)  # other team: scoring from conceding
+    assert v[3]["offensive_value"] == pytest.approx(0.20) and v[3]["defensive_value"] == pytest.approx(-0.04)
