@@ -41,9 +41,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return store.path_exists(spark, path)
 
 
+METRICS_SCHEMA = ("model string, brier double, log_loss double, roc_auc double, brier_norm double, "
+                  "log_loss_norm double, base_rate double")
+
+
+def _start_metrics(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([], METRICS_SCHEMA).write.mode("overwrite").parquet(path)
+
+
 def _write_metrics(pred: DataFrame, p: str, y: str, path: str, model_name: str) -> DataFrame:
+    """Brier score, log loss, AUC, and the first two relative to predicting the base rate."""
     m = metrics.normalized_metrics(pred.select(F.col(p).alias("p"), F.col(y).alias("y")))
-    out = m.select(F.lit(model_name).alias("model"), "brier", "log_loss", "roc_auc")
+    out = m.select(F.lit(model_name).alias("model"), "brier", "log_loss", "roc_auc", "brier_norm",
+                   "log_loss_norm", "base_rate")
     out.write.mode("append").parquet(path)
     return out
 
@@ -56,7 +66,8 @@ def _baseline_metrics(test: DataFrame, train_rate: float, path: str) -> None:
     rows = y.select("y", F.explode(F.array(*[F.struct(F.lit(n).alias("model"), F.lit(v).alias("p"))
                                               for n, v in consts])).alias("c")).select("c.model", "c.p", "y")
     s = metrics.summary_metrics(rows, group_cols=["model"]).select(
-        "model", "brier", "log_loss", F.lit(0.5).alias("roc_auc"))
+        "model", "brier", "log_loss", F.lit(0.5).alias("roc_auc"), F.lit(None).cast("double").alias("brier_norm"),
+        F.lit(None).cast("double").alias("log_loss_norm"), "base_rate")
     s.write.mode("append").parquet(path)
 
 
@@ -82,8 +93,7 @@ def success_model_job(spark: SparkSession, data_dir: str, params: Mapping[str, f
     model = fit_or_load_success(spark, data_dir, train, params)
     pred = success.score(model, test)
     path = f"{d}/metrics"
-    spark.createDataFrame([], "model string, brier double, log_loss double, roc_auc double").write.mode(
-        "overwrite").parquet(path)
+    _start_metrics(spark, path)
     _write_metrics(pred, "p_success", success.LABEL, path, "boosted_trees")
     rate = train.agg(F.avg(success.LABEL)).first()[0] or 0.0
     _baseline_metrics(test, rate, path)
@@ -114,8 +124,7 @@ def success_model_with_player(spark: SparkSession, data_dir: str) -> DataFrame:
     p1 = success.score(with_player, enc_test, out="p_success_with_player", keep=KEYS)
     pred = p0.join(p1, KEYS)
     path = f"{d}/metrics_with_player"
-    spark.createDataFrame([], "model string, brier double, log_loss double, roc_auc double").write.mode(
-        "overwrite").parquet(path)
+    _start_metrics(spark, path)
     _write_metrics(pred, "p_success", success.LABEL, path, "without_player")
     _write_metrics(pred, "p_success_with_player", success.LABEL, path, "with_player")
     return pred.select("game_id", "action_id", "is_success", "p_success", "p_success_with_player")
@@ -165,8 +174,7 @@ def additive_success_model(spark: SparkSession, data_dir: str, max_bins: int = 3
     model.shape_table(spark).write.mode("overwrite").parquet(f"{d}/shapes")
     pred = spark.read.parquet(f"{d}/contributions").join(test.select(*KEYS, success.LABEL), KEYS)
     path = f"{d}/metrics"
-    spark.createDataFrame([], "model string, brier double, log_loss double, roc_auc double").write.mode(
-        "overwrite").parquet(path)
+    _start_metrics(spark, path)
     _write_metrics(pred, "p", success.LABEL, path, "additive")
     return pred.select("game_id", "action_id", "is_success", F.col("p").alias("p_success_additive"))
 
@@ -285,8 +293,7 @@ def vaep_value_job(spark: SparkSession, data_dir: str, n_trees: int = 50, depth:
     stored.select("scenario", "game_id", "action_id", "scores", "concedes").write.mode("overwrite") \
         .partitionBy("scenario").parquet(f"{d}/labels")
     mpath = f"{d}/metrics"
-    spark.createDataFrame([], "model string, brier double, log_loss double, roc_auc double").write.mode(
-        "overwrite").parquet(mpath)
+    _start_metrics(spark, mpath)
     actual = stored.where(F.col("scenario") == "actual")
     for label, p in (("scores", "p_scores"), ("concedes", "p_concedes")):
         _write_metrics(actual.withColumn("_y", F.col(label).cast("int")), p, "_y", mpath, label)
