@@ -6,6 +6,7 @@ import pytest
 from touchline.plans import action_tables as A
 from touchline.plans import match_tables as M
 from touchline.plans import shot_metrics as S
+from touchline.plans import model_jobs as MJ
 from touchline.plans import state_tables as G
 
 CASES = [
@@ -51,6 +52,7 @@ CASES = [
     (S.roc_curve, S.ROC_CURVE_SQL, ["threshold"]),
     (S.classification_report, S.CLASSIFICATION_REPORT_SQL, ["type_id"]),
     (S.dummy_baselines, S.DUMMY_BASELINES_SQL, ["strategy"]),
+    (MJ.encode_categories, MJ.ENCODE_CATEGORIES_SQL, ["column_name", "code"]),
 ]
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions import vocab
 from touchline.ml import additive as add
 from touchline.ml import shot_gam, success, target_encoding, value_models
 from touchline.operators import features as feat
@@ -227,17 +229,33 @@ def compare_predictions(spark: SparkSession, data_dir: str, n: int = 3, seed: in
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category codes of action type and body part fitted on all distinct actions."""
+    """Category codes of action type and body part fitted on all distinct
+    actions, both columns in one pass."""
     frame = feat.success_model_frame(T.read_actions(spark, data_dir, by_game=False))
+    cols = list(feat.BASE_CATEGORIES)
+    fitted = StringIndexer(inputCols=cols, outputCols=[f"{c}_code" for c in cols], stringOrderType="alphabetAsc",
+                           handleInvalid="keep").fit(frame)
     rows = []
-    for idx in success.category_indexers():
-        fitted = idx.fit(frame)
-        labels = list(fitted.labels)
-        rows += [(idx.getInputCol(), v, i) for i, v in enumerate(labels)]
-        rows.append((idx.getInputCol(), None, len(labels)))
+    for col, labels in zip(cols, fitted.labelsArray):
+        rows += [(col, v, i) for i, v in enumerate(labels)]
+        rows.append((col, None, len(labels)))
     return spark.createDataFrame(rows, "column_name string, value string, code int")
 
 
+ENCODE_CATEGORIES_SQL = f"""
+WITH a AS (SELECT DISTINCT game_id, action_id, type_id, bodypart_id FROM actions),
+n AS (
+  SELECT DISTINCT 'type_name' AS column_name, {vocab.sql_lookup(vocab.ACTION_TYPES, 'type_id')} AS value FROM a
+  UNION SELECT DISTINCT 'bodypart_name', {vocab.sql_lookup(vocab.BODYPARTS, 'bodypart_id')} FROM a
+),
+seen AS (SELECT * FROM n WHERE value IS NOT NULL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM seen
+UNION ALL
+SELECT column_name, NULL, CAST(count(*) AS INTEGER) FROM seen GROUP BY column_name"""
+
+
 # ---------------------------------------------------------------- shot model
 
 def shot_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
