@@ -119,17 +119,26 @@ def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> Data
 
 def dummy_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of constant classifiers for the success label of all actions:
-    most_frequent (the majority class as 0 or 1) and uniform (0.5)."""
+    most_frequent (the majority class as 0 or 1) and uniform (0.5).
+
+    A constant prediction p scores r(1 - p)^2 + (1 - r)p^2 (Brier) and
+    -(r ln q + (1 - r) ln(1 - q)) with q = p clipped (log loss), where r is
+    the success rate, so one aggregate gives the whole table.
+    """
     y = T.read_actions(spark, data_dir, by_game=False).select(feat.binary_outcome().alias("y"))
-    rate = y.agg(F.avg("y")).first()[0]
-    p_most = 1.0 if (rate is not None and rate > 0.5) else 0.0
-    rows = y.select(F.explode(F.array(
-        F.struct(F.lit("most_frequent").alias("strategy"), F.lit(p_most).alias("p")),
-        F.struct(F.lit("uniform").alias("strategy"), F.lit(0.5).alias("p")))).alias("s"), "y")
-    rows = rows.select("s.strategy", "s.p", "y")
-    scores = metrics.summary_metrics(rows, group_cols=["strategy"]).select("strategy", "brier", "log_loss")
-    consts = spark.createDataFrame([("most_frequent", p_most), ("uniform", 0.5)], "strategy string, p_one double")
-    return consts.join(scores, "strategy").withColumn("roc_auc", F.lit(0.5))
+    rate = y.agg(F.avg(F.col("y").cast("double")).alias("r"))
+    r = F.col("r")
+
+    def scores(name: str, p):
+        q = F.least(F.greatest(p, F.lit(metrics.EPS)), F.lit(1 - metrics.EPS))
+        return F.struct(F.lit(name).alias("strategy"), p.alias("p_one"),
+                        (r * (1 - p) * (1 - p) + (1 - r) * p * p).alias("brier"),
+                        (-(r * F.log(q) + (1 - r) * F.log(1 - q))).alias("log_loss"),
+                        F.lit(0.5).alias("roc_auc"))
+
+    most = F.when(r > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
+    rows = rate.select(F.explode(F.array(scores("most_frequent", most), scores("uniform", F.lit(0.5)))).alias("s"))
+    return rows.select("s.*")
 
 
 DUMMY_BASELINES_SQL = f"""
