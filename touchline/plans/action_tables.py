@@ -193,8 +193,12 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     number of games of the stored action table, copies included; one scan."""
     acts = T.read_table(spark, data_dir, "actions")
     types = dict(acts.dtypes)
-    stats = acts.agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("game_id").alias("_g"),
-                     *[F.count_if(_missing(c, types[c])).alias(f"m_{c}") for c in acts.columns])
+    # per game first (combined map-side), then summed: the number of games is
+    # the number of groups, so no distinct aggregate has to expand the rows
+    per_game = acts.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(_missing(c, types[c])).alias(f"m_{c}") for c in acts.columns])
+    stats = per_game.agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_g"),
+                         *[F.sum(f"m_{c}").alias(f"m_{c}") for c in acts.columns])
     pairs = ", ".join(f"'{c}', `m_{c}`" for c in acts.columns)
     long = stats.selectExpr("_n", "_g", f"stack({len(acts.columns)}, {pairs}) AS (column_name, n_missing)")
     return long.select("column_name", F.col("_n").alias("n_rows"), F.col("n_missing").cast("long"),
