@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.blocks import list_values, whole_blocks
 from touchline.llm.components import components
 from touchline.llm.scratch import Scratch
 from touchline.llm.text import keys, mix, shingle_hashes, texts
@@ -121,31 +122,11 @@ def linked_across_groups(tokens: np.ndarray, bounds: np.ndarray, group: np.ndarr
     return links
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole blocks from batches sorted by their first column."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        block = np.asarray(batch.column(0))
-        cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
-        for at, stop in zip(cuts[:-1], cuts[1:]):
-            if held and held[0].column(0)[0].as_py() != block[at]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if stop > at:
-                held.append(batch.slice(at, stop - at))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _open_groups(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            block = block.combine_chunks()
-            lists = block.column("shingles").combine_chunks()
-            lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-            bounds = np.asarray(lists.offsets).astype(np.int64)
-            tokens, node = np.asarray(lists.values)[bounds[0]:bounds[-1]], np.asarray(block.column("node"))
-            found = linked_across_groups(tokens, bounds - bounds[0], np.asarray(block.column("group")), percent)
+        for block in whole_blocks(batches):
+            (tokens, bounds), node = list_values(block, "shingles"), np.asarray(block.column("node"))
+            found = linked_across_groups(tokens, bounds, np.asarray(block.column("group")), percent)
             if found:
                 found = np.array(found)
                 yield pa.RecordBatch.from_arrays([pa.array(node[found[:, 0]]), pa.array(node[found[:, 1]])], ["a", "b"])

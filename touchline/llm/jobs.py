@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard, quality, toxicity
+from touchline.llm import jaccard, quality, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(_fold(4) != 2))
     return _predictions(toxicity.score_toxicity(docs, model), _fold(4) == 2)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of embeddings that point in nearly the same direction (cosine 0.95 or more)."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
