@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard, quality, toxicity, vectors
+from touchline.llm import jaccard, mixing, quality, templates, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of embeddings that point in nearly the same direction (cosine 0.95 or more)."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    docs = mixing.with_sizes(_table(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+    mixed = mixing.mix_sources(docs)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    found = templates.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
