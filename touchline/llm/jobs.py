@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard, mixing, quality, templates, toxicity, vectors
+from touchline.llm import chat, jaccard, lines, mixing, quality, sharding, templates, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +62,38 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     found = templates.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def shards(spark: SparkSession, data_dir: str, max_bytes: int = 64 << 20) -> DataFrame:
+    """The shard of every document, none with more than ``max_bytes`` of text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    return sharding.assign_shards(docs, ["doc_id"], F.col("bytes"), max_bytes)
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier document already has."""
+    return lines.drop_recurring_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """What training would see of each conversation, read back from the formatted text and its mask.
+
+    Turn count, a digest of all turns, and length and digest of the text that
+    carries loss: two formats of the same conversations can be compared by it.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                turns = chat.parse(row["text"])
+                learnt = "".join(chat.masked_texts(row["text"], row["token_starts"], row["token_ends"], np.array(row["loss"], bool)))
+                sha = [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest()
+                       for t in ("".join(f"{role}\n{text}\n" for role, text in turns), learnt)]
+                found.append((row["conv_id"], len(turns), sha[0], len(learnt), sha[1], len(row["text"])))
+            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            columns = zip(*found) if found else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return chat.format_conversations(rows).mapInArrow(
+        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
