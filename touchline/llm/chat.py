@@ -78,7 +78,7 @@ def format_conversations(rows: DataFrame, tokenizer_dir: str | None = None, toke
                          learnt: str = "assistant") -> DataFrame:
     """One row per conversation of ``rows(conv_id, turn, role, text)``, with the columns of ``SCHEMA``.
 
-    Turns are ordered by turn, then role and text, NULLs first; a NULL role or
+    Turns are ordered by turn, NULL last, then role and text; a NULL role or
     text is empty. Control strings inside roles and texts are escaped and come
     back with ``parse``. Rows without a conversation id form one conversation
     with a NULL id. The tokenizer must be a byte-level one; its folder defaults
@@ -101,4 +101,4 @@ def format_conversations(rows: DataFrame, tokenizer_dir: str | None = None, toke
     conv = F.col("conv_id").cast("long")
     ready = rows.select(F.coalesce(conv, F.lit(-(1 << 63))).alias("block"), conv.alias("conv_id"), "turn",
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return ready.repartition("block").sortWithinPartitions("block", "turn", "role", "text").mapInArrow(run, SCHEMA)
+    return ready.repartition("block").sortWithinPartitions("block", F.col("turn").asc_nulls_last(), "role", "text").mapInArrow(run, SCHEMA)

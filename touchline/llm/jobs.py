@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat, jaccard, lines, mixing, quality, sharding, templates, toxicity, vectors
+from touchline.llm import chat, jaccard, lines, mixing, privacy, quality, sharding, templates, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
 
     return chat.format_conversations(rows).mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
+    """Documents with personal values replaced by pseudonyms; pass a secret ``key`` of your own."""
+    return privacy.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
