@@ -3,11 +3,11 @@
 The work runs in three steps, each linear in what the one before left over:
 
 1. Texts with the same shingle set become one node. Min-hash bands put similar
-   nodes into buckets: with the defaults a pair at similarity 0.8 misses all 20
-   bands with a chance of about 1e-9, however large the corpus is.
+   nodes into buckets: with the defaults a pair at similarity 0.8 meets in fewer
+   than 3 of 20 buckets with a chance of about 1e-6, however large the corpus is.
 2. Each node is compared exactly with the first node of its buckets. That joins
    nearly all copies of a text, however many there are, without listing pairs.
-3. Buckets that still hold several groups go to a token-group matrix: it stores
+3. Nodes that still meet other groups often enough go to a token-group matrix: it stores
    the union of each group's shingles, bounds what a document can share with a
    group, and opens only groups whose bound allows a link. Large buckets are cut
    into blocks, so that no task holds a whole hot bucket.
@@ -29,6 +29,8 @@ from touchline.llm.text import keys, mix, shingle_hashes, texts
 
 BANDS, ROWS = 20, 2
 BLOCK_SHINGLES = 1 << 20
+MAX_BROADCAST_IDS = 4_000_000  # 64 MB on each executor
+LEAST_BUCKETS = 3
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray, reduce) -> np.ndarray:
@@ -156,11 +158,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.xxhash64("band", "value").alias("bucket"), "node", "n")
     shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"),
                                           F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-    shared = (shared.where("first <> last").groupBy("who", "first", "last").agg(F.min("bucket").alias("bucket"))
-              .select("bucket", "first"))
+    # buckets with the same nodes are worked on once
+    shared = (shared.where("first <> last").groupBy("who", "first", "last")
+              .agg(F.min("bucket").alias("bucket"), F.count("*").alias("times")).select("bucket", "first", "times"))
     members = scratch.table(banded.join(shared, "bucket"), "members")
 
-    wanted = members.select(F.col("node").alias("id")).distinct()
+    wanted = scratch.table(members.select(F.col("node").alias("id")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
     shingles = scratch.table(rows.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(
         _shingles(size), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
     pairs = members.where("node <> first").select("node", "first").distinct()
@@ -174,8 +178,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     known = components(to_first, scratch, "groups").withColumnRenamed("id", "node")
     grouped = scratch.table(members.join(known, "node", "left").select(
-        "bucket", "node", "n", "first", F.coalesce("component", "node").alias("group")), "grouped")
-    heads = grouped.where("node = first").select("bucket", F.col("group").alias("head"))
+        "bucket", "node", "n", "times", F.coalesce("component", "node").alias("group")), "grouped")
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_rows = grouped.join(several.select("bucket"), "bucket")
+    often = open_rows.groupBy("node").agg(F.sum("times").alias("met")).where(F.col("met") >= LEAST_BUCKETS).select("node")
+    grouped = scratch.table(open_rows.join(often, "node"), "open")
+    heads = grouped.groupBy("bucket").agg(F.min_by("group", "node").alias("head"))
     minor = (F.col("group") != F.col("head")).cast("int")
     roles = grouped.join(heads, "bucket").select("bucket", "node", "n", "group", minor.alias("minor"))
     parts = roles.groupBy("bucket").agg(
