@@ -19,6 +19,7 @@ from touchline.llm.toxicity import fit_toxicity, score_toxicity
 
 TOXIC_FROM = 0.5
 SHARD_BYTES = 64 << 20
+MAX_BROADCAST_IDS = 4_000_000  # 64 MB on each executor
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,6 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, also with other values."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("id").distinct()
+    leaks = Scratch(spark, "leaked").table(leaks, "leaked")
+    leaks = F.broadcast(leaks) if leaks.count() <= MAX_BROADCAST_IDS else leaks
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["id"]), "left_anti")
 
 

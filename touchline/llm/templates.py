@@ -108,9 +108,9 @@ def _window_rows(bits: int = 0, seen=None):
 
 def _filter_table(windows: DataFrame, n: int) -> tuple[int, np.ndarray]:
     """A bit per possible window hash, at most ``MAX_FILTER_BITS`` of them whatever the benchmark's size."""
-    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (32 * max(n, 1)).bit_length()))
+    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (256 * max(n, 1)).bit_length()))
     at = F.col("window").bitwiseAND(bits - 1)
-    words = (windows.select(F.shiftright(at, 6).alias("word"), F.expr(f"shiftleft(1L, cast(window & 63 as int))").alias("bit"))
+    words = (windows.select(F.shiftright(at, 6).alias("word"), F.expr("shiftleft(1L, cast(window & 63 as int))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
     table = np.zeros(bits // 64, np.uint64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
