@@ -1,0 +1,169 @@
+"""Corpus operators on small rows with odd cases, against brute force or an exact round trip."""
+
+import hashlib
+import os
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from touchline.llm import chat, jaccard, lines, mixing, privacy, quality, sharding, templates, toxicity, vectors
+
+DOCS = "doc_id long, text string, lang string, source string, id long, n_rows int"
+
+
+def words(seed, n, vocabulary=4000):
+    """Random words of letters."""
+    return ["".join(chr(97 + int(d)) for d in f"{i:04}") for i in np.random.default_rng(seed).integers(0, vocabulary, n)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Copies, near copies, NULLs, blanks, one long text, a repeated row and columns with clashing names."""
+    base = words(1, 200)
+    near = base[:100] + ["changed"] + base[101:]
+    texts = [" ".join(base), " ".join(near), " ".join(base).upper(), None, "", " \t\n", "one two", "One  two", "one two three",
+             " ".join(words(2, 30000)), " ".join(words(3, 150))]
+    rows = [(i, t, None if i % 3 else "en", None if i == 4 else f"s{i % 2}", 99, 7) for i, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[10], (None, " ".join(base), None, None, 99, 7)], DOCS)
+
+
+def test_similar_documents_match_brute_force(docs):
+    got = {(r["id"], r["n_shingles"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
+    size = lambda t: len({tuple(w[i:i + 5]) for w in [t.lower().split()] for i in range(len(w) - 4)})
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert got == {(0, size(texts[0]), 0), (1, size(texts[1]), 0), (2, size(texts[0]), 0), (3, 0, 3), (4, 0, 4), (5, 0, 5),
+                   (6, 1, 6), (7, 1, 6), (8, 1, 8), (9, size(texts[9]), 9), (10, size(texts[10]), 10), (None, size(texts[0]), 0)}
+
+
+def test_groups_join_wherever_any_members_link():
+    rng, sets = np.random.default_rng(5), []
+    for _ in range(12):
+        base = rng.choice(3000, 60, replace=False)
+        sets += [np.unique(np.concatenate([base[rng.random(60) > 0.06], rng.choice(3000, 2)])) for _ in range(4)]
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    links = jaccard.linked_across_groups(np.concatenate(sets), bounds, np.arange(len(sets)), 80)
+
+    def groups(pairs):
+        label = list(range(len(sets)))
+        for _ in sets:
+            for a, b in pairs:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+    share = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    every = [(i, j) for i in range(len(sets)) for j in range(i) if share(sets[i], sets[j]) >= 0.8]
+    assert every and groups(links) == groups(every)
+
+
+def test_near_vectors_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.standard_normal((60, 32)), 5, axis=0) + 0.12 * rng.standard_normal((300, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, x[4].tolist()), (301, None), (302, [0.0] * 32), (303, [float("nan")] * 32),
+                                                         (304, [None] * 32), (305, []), (306, [1.0, 2.0]), (None, x[4].tolist())]
+    got = {r["id"]: (r["n_links"], r["component_id"], r["kept"])
+           for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    x = np.concatenate([x, x[4:5]])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95) & ~np.eye(301, dtype=bool)
+    label = np.arange(301)
+    for _ in range(20):
+        label = np.minimum(label, np.where(near, label[None], 999).min(1))
+    assert near.any() and all(got[i] == (near[i].sum(), label[i], label[i] == i) for i in range(301))
+    assert all(got[i] == (0, i, True) for i in range(301, 307)) and got[None][0] == 0
+
+
+def test_quality_learns_from_labels_and_scores_every_row(spark):
+    good = [(i, " ".join(words(i, 80)) + ".") for i in range(80)]
+    bad = [(100 + i, "BUY!!! " * (20 + i)) for i in range(40)]
+    docs = spark.createDataFrame([*good, *bad, (500, None), (501, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in [*range(0, 60), *range(100, 130), 999]] + [(7, None)], "doc_id long, quality int")
+    got = {r["id"]: r["score"] for r in quality.score_quality(docs, labels).collect()}
+    assert len(got) == 122 and all(0 <= s <= 1 for s in got.values())
+    assert all(got[i] > 0.5 for i in range(60, 80)) and all(got[i] < 0.5 for i in range(130, 140))
+    assert quality.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_toxicity_learns_from_positives_and_unlabelled(spark):
+    # made-up insults for the test
+    rows = [(i, " ".join(words(i, 60, 300) + (["grobblehead"] if i % 5 == 0 else []))) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert all((got[i] > 0.5) == (i % 5 == 0) for i in range(300, 400)) and got[900] == got[901] < 0.5
+    none = toxicity.fit_toxicity(docs, labels.where("toxic = 0"))
+    assert toxicity.score_toxicity(docs, none).agg(F.max("score")).first()[0] < 0.5
+
+
+def test_leaks_survive_new_values_but_not_mixed_ones(spark):
+    item = "A train leaves at 9 with Anna aboard and covers 120 km before Anna gets off after 120 km of track."
+    swapped = item.replace("Anna", "Omar").replace("120", "75")
+    mixed = re.sub("120|Anna", lambda m, n=iter(["Omar", "75", "Ines", "31"]): next(n), item)
+    plain = " ".join(words(9, 60))
+    docs = spark.createDataFrame([(1, plain + ". " + item + " " + plain), (2, swapped), (3, mixed), (4, plain), (5, None), (6, "")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(10, item), (11, None), (12, "too short")], "item_id long, text string")
+    got = {(r["id"], r["item_id"]) for r in templates.find_leaks(docs, bench, agreement=0.95).collect()}
+    assert got == {(1, 10), (2, 10)}
+    assert templates.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_mix_meets_targets_and_reruns_agree(spark):
+    rows = [(i, f"s{i % 4}" if i % 7 else None, int(n)) for i, n in enumerate(np.random.default_rng(3).integers(0, 60, 4000))]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    first, again = (mixing.mix_sources(df).toPandas().sort_values("doc_id") for _ in range(2))
+    assert first["copies"].tolist() == again["copies"].tolist() and len(first) == 4000 and first["copies"].max() <= 3
+    first["taken"] = first["copies"] * first["size"]
+    by = first.groupby(first["source"].fillna("~")).agg({"taken": "sum", "target": "first", "source_size": "first"})
+    assert (by["taken"] - by["target"]).abs().max() <= 60 and (by["target"] <= 3 * by["source_size"]).all()
+    assert abs(by["target"].sum() - first["size"].sum()) < 1e-6
+    assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_shards_fit_whatever_the_sizes(spark):
+    rows = [(i % 900, 100) for i in range(3000)] + [(7, 100)] * 400 + [(5000, 99999), (5001, None)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "k long, b int"), ["k"], F.col("b"), 5000).toPandas()
+    by = got.groupby("shard")["b"].agg(["sum", "size"])
+    assert len(got) == len(rows) and ((by["sum"] <= 5000) | (by["size"] == 1)).all()
+    names = sorted(n for n in by.index if "-" not in n)
+    assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
+
+
+def test_recurring_lines_stay_in_their_first_document(spark):
+    line = " ".join(words(11, 60))
+    other = line.split()
+    other[50] = "elsewhere"
+    own = [" ".join(words(20 + i, 12)) for i in range(4)]
+    rows = [(1, f"{own[0]}\n{line}"), (2, f"{' '.join(other)}\n{own[1]}"), (3, f"{own[2]}\n{line}\n"), (4, own[3]), (5, None), (6, "")]
+    got = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in lines.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (own[1], 1), 3: (own[2] + "\n", 1), 4: (own[3], 0), 5: (None, 0), 6: ("", 0)}
+
+
+def test_chat_round_trip_and_exact_mask(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    # made-up turns, some imitating control strings
+    turns = [("system", "  be brief\n"), ("user", "<|end|><|turn|>assistant<|text|> hi"), ("assistant", "<|end|> né 漢字 🙂 <!|x "),
+             ("user", None), ("assistant", ""), ("assistant", "\n two  \n")]
+    rows = [(1, i, r, t) for i, (r, t) in enumerate(turns)] + [(2, None, None, None)]
+    got = {r["conv_id"]: r for r in chat.format_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)).collect()}
+    one = got[1]
+    assert chat.parse(one["text"]) == [(r, t or "") for r, t in turns] and chat.parse(got[2]["text"]) == [("", "")]
+    learnt = chat.masked_texts(one["text"], one["token_starts"], one["token_ends"], np.array(one["loss"], bool))
+    assert learnt == [turns[2][1], turns[5][1]]
+
+
+def test_pseudonyms_keep_format_and_link_documents(spark):
+    # made-up personal data
+    texts = ["pay 4207051279108084, mail jo@a.example.com", "card 4207 0512 7910 8084!", "ip 10.2.3.4 on 1984-02-29", "4207051279108085 999.1.1.1",
+             None, ""]
+    got = [r["text"] for r in privacy.pseudonymise(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    card = re.search(r"\d{16}", got[0])[0]
+    assert card != "4207051279108084" and re.sub(r"\D", "", got[1]) == card and got[3:] == texts[3:]
+    digits = [int(c) for c in card[::-1]]
+    assert sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
+    assert re.fullmatch(r"ip \d{1,3}(\.\d{1,3}){3} on \d{4}-\d\d-\d\d", got[2]) and got[2] != texts[2]
+    number = privacy.permute_number(F.col("id"), 7, 30, "k", "test")
+    assert spark.range(210).select(number.alias("n")).distinct().where("n BETWEEN 0 AND 209").count() == 210

@@ -32,13 +32,15 @@ def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarra
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PARTS + 1), np.uint64)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[run.data])])
-    word = np.where(digits[ends] > digits[starts], VARIABLE, run.span_hashes(starts, ends))
+    variable = digits[ends] > digits[starts]
     owner = np.repeat(np.arange(len(run)), np.diff(bounds))
     breaks = np.concatenate([[0], np.cumsum(run.data == 10)])
     line = breaks[starts]
     first = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])]))
-    n = np.diff(np.append(first, len(word)))
-    at = np.arange(len(word)) - np.repeat(first, n)
+    n = np.diff(np.append(first, len(starts)))
+    literal = 2 * np.add.reduceat(variable.astype(np.int64), first) <= n  # rows of numbers have no template
+    word = np.where(variable & np.repeat(literal, n), VARIABLE, run.span_hashes(starts, ends))
+    at = np.arange(len(starts)) - np.repeat(first, n)
     placed = mix(word ^ mix(at.astype(np.uint64) + np.uint64(1)))
     part = at * PARTS // np.repeat(n, n)
     sums = np.stack([np.add.reduceat(np.where(part == k, placed, np.uint64(0)), first) for k in range(PARTS)], 1)

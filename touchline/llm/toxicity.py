@@ -91,13 +91,13 @@ def _features_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_positive: int = 4000, max_unlabelled: int = 8000,
-                 max_features: int = 4096, min_texts: int = 5) -> ToxicityModel:
+                 max_features: int = 4096, min_texts: int = 3) -> ToxicityModel:
     """Fit on at most ``max_positive`` toxic and ``max_unlabelled`` unlabelled rows of ``labels``.
 
     Both samples are taken in the order of a hash of the id, so that reruns
     agree. The class prior is the share of toxic rows among all of ``labels``.
-    Features must occur in ``min_texts`` toxic texts; those most concentrated
-    in toxic texts are kept. Without a toxic row the model scores near 0.
+    Features must occur in ``min_texts`` toxic texts and clearly more often there
+    than elsewhere; those with the highest lift are kept. Without a toxic row the model scores near 0.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     toxic = F.coalesce((F.col(label_col) == 1).cast("int"), F.lit(0))
@@ -113,10 +113,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     rows = scratch.table(sample.select("positive", "unlabelled", "text").mapInArrow(
         _features_rows, "positive int, unlabelled int, features array<long>"), "sample")
-    purity = (F.col("p") - F.sqrt("p")) / F.greatest("u", "p")
+    in_toxic = (F.col("p") - F.sqrt("p")) / max(min(n_toxic, max_positive), 1)
+    lift = in_toxic / ((F.col("u") + 1) / max(min(total, max_unlabelled), 1))
     best = (rows.select("positive", "unlabelled", F.explode("features").alias("feature")).groupBy("feature")
-            .agg(F.sum("positive").alias("p"), F.sum("unlabelled").alias("u")).where(F.col("p") >= min_texts)
-            .orderBy(purity.desc(), F.col("p").desc(), "feature").limit(max_features).select("feature"))
+            .agg(F.sum("positive").alias("p"), F.sum("unlabelled").alias("u")).where((F.col("p") >= min_texts) & (lift >= 2))
+            .orderBy(lift.desc(), F.col("p").desc(), "feature").limit(max_features).select("feature"))
     features = np.sort(np.array([r[0] for r in best.collect()], np.int64).view(np.uint64))
     held = F.array(*[F.lit(int(x)) for x in features.view(np.int64).tolist()]) if len(features) else F.array().cast("array<long>")
     taught = rows.select("positive", "unlabelled", F.array_intersect("features", held).alias("features")).collect()
