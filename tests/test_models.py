@@ -44,6 +44,8 @@ def test_with_player_and_champion(spark, sf_dir):
     second = M.champion_challenger(spark, sf_dir).first()
     assert first["kept"] == "challenger" and first["brier_champion"] is None
     assert second["kept"] == "champion" and second["brier_champion"] == pytest.approx(second["brier_challenger"])
+    other = M.champion_challenger(spark, sf_dir, {"n_estimators": 2, "max_depth": 1})
+    assert other.first()["brier_challenger"] != pytest.approx(second["brier_champion"])
 
 
 def test_additive_model_terms_sum_to_logit(spark, sf_dir):

@@ -67,10 +67,24 @@ def split_stratified(df: DataFrame, keys: Sequence[str], stratum: str, train_sha
 
 
 def sample_exact(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) rows, every row equally likely, the same for the
-    same seed and keys. The limit is the sample size: Spark keeps a top-n per
-    partition and merges them, it never sorts all rows in one task."""
-    return df.orderBy(seeded_hash(keys, seed), *keys).limit(n)
+    """Exactly min(n, rows) rows, every row equally likely, the same for the same
+    seed and keys: those with the n smallest seeded hashes.
+
+    Rows are counted per leading hash digits (at most 65,536 ranges); whole
+    ranges are taken where they are, and only the range that holds the n-th row
+    is ordered.
+    """
+    order = seeded_hash(keys, seed)
+    head = F.substring(order, 1, 4)
+    taken, cut = 0, None
+    for row in sorted(df.groupBy(head.alias("head")).count().collect()):
+        if taken + row["count"] > n:
+            cut = row["head"]
+            break
+        taken += row["count"]
+    if cut is None:
+        return df
+    return df.where(head < cut).union(df.where(head == cut).orderBy(order, *keys).limit(n - taken))
 
 
 def restrict(df: DataFrame, keys: DataFrame, on: Sequence[str], keep: bool = True) -> DataFrame:

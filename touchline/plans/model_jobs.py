@@ -9,6 +9,9 @@ success model is reused instead of being fitted again.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
@@ -23,7 +26,7 @@ from touchline.operators import features as feat
 from touchline.operators import gamestate, metrics, splits, valuation
 from touchline.plans import action_tables, split_jobs
 from touchline.plans.store_jobs import job_dir
-from touchline.session import checkpoint_root, training_frame
+from touchline.session import checkpoint_root, training_frame, work_path
 from touchline.sources import store
 from touchline.sources import tables as T
 
@@ -76,8 +79,10 @@ def _baseline_metrics(test: DataFrame, train_rate: float, path: str) -> None:
 def fit_or_load_success(spark: SparkSession, data_dir: str, train: DataFrame,
                         params: Mapping[str, float] | None = None, name: str = "model",
                         extra_numeric: Sequence[str] = (), refit: bool = False) -> PipelineModel:
+    """The success model for these rows and parameters, fitted only if it isn't saved yet."""
     d = job_dir(spark, "success_model", data_dir)
-    path = f"{d}/{name}"
+    kind = json.dumps([sorted((params or {}).items()), list(extra_numeric)])
+    path = f"{d}/{name}" + (f"-{hashlib.sha1(kind.encode()).hexdigest()[:12]}" if params else "")
     if not refit and _exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
     fitted = success.success_pipeline(params, extra_numeric=extra_numeric).fit(training_frame(train))
@@ -132,20 +137,30 @@ def success_model_with_player(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("game_id", "action_id", "is_success", "p_success", "p_success_with_player")
 
 
-def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newly fitted model only if its test Brier score is strictly
-    lower than the saved champion's (or there is no champion); save the kept one."""
-    d = job_dir(spark, "success_model", data_dir)
+def champion_challenger(spark: SparkSession, data_dir: str, params: Mapping[str, float] | None = None) -> DataFrame:
+    """Keep the success model fitted with ``params`` only if its Brier score is
+    strictly lower than the saved champion's (or there is no champion).
+
+    The champion outlives changes of the input. Its training games are saved
+    with it, and neither model is scored on a game that either was trained on.
+    """
+    d = work_path(spark, "success_champion", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
     train, test = model_frames(spark, data_dir)
-    challenger = fit_or_load_success(spark, data_dir, train)
+    challenger = fit_or_load_success(spark, data_dir, train, params)
+    current = f"{d}/current"
+    saved = spark.read.parquet(current).first()["path"] if _exists(spark, f"{current}/_SUCCESS") else None
+    if saved:
+        test = test.join(spark.read.parquet(f"{saved}/games"), "game_id", "left_anti")
     brier = lambda m: metrics.summary_metrics(success.score(m, test).select(
         F.col("p_success").alias("p"), F.col(success.LABEL).alias("y"))).first()["brier"]
-    b_new = brier(challenger)
-    champ_path = f"{d}/champion"
-    b_old = brier(PipelineModel.load(champ_path)) if _exists(spark, f"{champ_path}/metadata") else None
-    kept = "challenger" if (b_old is None or b_new < b_old) else "champion"
+    b_new, b_old = brier(challenger), brier(PipelineModel.load(f"{saved}/model")) if saved else None
+    kept = "challenger" if saved is None or (b_old is not None and b_new < b_old) else "champion"
     if kept == "challenger":
-        challenger.write().overwrite().save(champ_path)
+        new = f"{d}/{uuid.uuid4().hex}"
+        challenger.write().save(f"{new}/model")
+        train.select("game_id").distinct().write.parquet(f"{new}/games")
+        # the pointer is written last, so a stopped run leaves the old champion in place
+        spark.createDataFrame([(new,)], "path string").write.mode("overwrite").parquet(current)
     return spark.createDataFrame([(b_old, b_new, kept)],
                                  "brier_champion double, brier_challenger double, kept string")
 

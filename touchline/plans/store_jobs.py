@@ -24,27 +24,46 @@ STORED_ACTION_COLUMNS = ["game_id", "action_id", "original_event_id", "period_id
                          "bodypart_id", "xg", "competition_id", "season_id"]
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the folder's path and of the name, size and time of every file in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files, found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join([data_dir.rstrip("/"), *sorted(found)]).encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
-    if out_dir:
-        return out_dir.rstrip("/")
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, job, digest)
+    """The folder for a job's results: another one whenever the input changes, so
+    that saved stores, models and trials are only reused for the rows they came from."""
+    return out_dir.rstrip("/") if out_dir else work_path(spark, job, input_version(spark, data_dir))
+
+
+def _write_store(spark: SparkSession, data_dir: str, d: str) -> None:
+    store.write_match_data(spark, data_dir, d)
+    spark.createDataFrame([(input_version(spark, data_dir),)], "version string").write.mode("overwrite").parquet(f"{d}/input")
+
+
+def _store_is_current(spark: SparkSession, data_dir: str, d: str) -> bool:
+    return (store.path_exists(spark, f"{d}/input/_SUCCESS")
+            and spark.read.parquet(f"{d}/input").first()["version"] == input_version(spark, data_dir))
 
 
 def write_match_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the match tables and return the stored action table read back."""
     d = job_dir(spark, "match_store", data_dir, out_dir)
-    store.write_match_data(spark, data_dir, d)
+    _write_store(spark, data_dir, d)
     return store.read_stored_actions(spark, d).select(*STORED_ACTION_COLUMNS)
 
 
 def read_match_data(spark: SparkSession, data_dir: str, competition_id: int | None = None,
                     season_id: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Stored actions of one competition-season (default: the one with the most
-    games), writing the store first if it is missing."""
+    games), writing the store first if it is missing or older than the input."""
     d = job_dir(spark, "match_store", data_dir, out_dir)
-    if not store.path_exists(spark, f"{d}/actions/_SUCCESS"):
-        store.write_match_data(spark, data_dir, d)
+    if not _store_is_current(spark, data_dir, d):
+        _write_store(spark, data_dir, d)
     if competition_id is None or season_id is None:
         pair = store.busiest_competition_season(store.read_stored_table(spark, d, "games"))
         if pair is None:

@@ -74,13 +74,17 @@ def local_path(path: str) -> str | None:
     return path if os.path.isabs(path) else None
 
 
-def training_frame(df):
-    """A model's training rows, spread over all cores and checkpointed once.
+TRAINING_ROWS = 250_000
 
-    Fitting scans the rows many times; adaptive execution may have coalesced a
-    small input into a few partitions, so the rows are spread round-robin over
-    the default parallelism first, then written to the shared checkpoint folder.
+
+def training_frame(df, rows_per_partition: int = TRAINING_ROWS):
+    """A model's training rows in the checkpoint folder, in partitions of bounded size.
+
+    Fitting scans the rows many times. They are written once, counted, and dealt
+    evenly: over all cores at least, and over more partitions as the data grows.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    return df.repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    rows = df.checkpoint()
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows.count() // rows_per_partition))
+    return rows.repartition(parts).checkpoint()
