@@ -49,9 +49,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    mixed = mix_sources(with_sizes(docs, name="_size"), size_col="_size")
-    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy")
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    The copies are settled without the texts and joined back by a hash of id and
+    text. Rows of a source that agree in both are settled as one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    sizes = with_sizes(keyed.select("_key", "source", "text"), name="_size").groupBy("_key", "source").agg(F.sum("_size").alias("_size"))
+    mixed = mix_sources(sizes, size_col="_size", order_col="_key").where("copies > 0")
+    copies = Scratch(spark, "copies").table(mixed.select(F.col("_key").alias("_of"), F.col("source").alias("_from"),
+                                                           F.col("copies").alias("_copies")), "copies")
+    copies = F.broadcast(copies) if copies.count() <= MAX_BROADCAST_IDS else copies
+    taken = keyed.join(copies, (F.col("_key") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_from")))
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
