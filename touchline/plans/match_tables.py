@@ -286,12 +286,18 @@ LEFT JOIN teams t ON t.team_id = a.team_id LEFT JOIN players p ON p.player_id =
 
 
 def attach_xg_of(actions: DataFrame, raw_events: DataFrame) -> DataFrame:
-    """Replace the actions' xg by the provider's xG of the matching Shot event."""
+    """Replace the actions' xg by the provider's xG of the matching Shot event.
+
+    Actions without an event id match nothing; each gets a key of its own, or
+    they would all meet in one task.
+    """
     shots = (raw_events.where(F.col("type") == "Shot")
-             .select(F.col("id").alias("original_event_id"), F.col("shot.statsbomb_xg").alias("xg"))
-             .dropDuplicates(["original_event_id"]))
+             .select(F.col("id").alias("_event"), F.col("shot.statsbomb_xg").alias("xg"))
+             .dropDuplicates(["_event"]))
     base = actions.drop("xg") if "xg" in actions.columns else actions
-    return base.join(shots, "original_event_id", "left")
+    no_event = F.concat(F.lit("no event "), F.xxhash64("game_id", "action_id").cast("string"))
+    keyed = base.withColumn("_event", F.coalesce("original_event_id", no_event))
+    return keyed.join(shots, "_event", "left").drop("_event")
 
 
 def attach_xg(spark: SparkSession, data_dir: str) -> DataFrame:
