@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+import pytest
+
 from touchline.plans import store_jobs as SJ
+from touchline.sources import store
 
 
 def _out():
@@ -71,3 +74,23 @@ def test_read_event_files_takes_game_from_file_name(spark):
     df = raw_events.read_event_files(spark, folder).toPandas()
     assert sorted(df.groupby("game_id").size().to_dict().items()) == [(3000001, 3), (3000002, 2)]
     assert df["pass"].apply(lambda p: p["end_location"][0]).eq(70.0).all()
+
+
+def test_a_stopped_upsert_leaves_every_game_old_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "games"), "game_id long, action_id long, note string"
+    rows = lambda: sorted(map(tuple, store.read_game_store(spark, path).collect()), key=str)
+    old = [(1, 0, "old"), (1, 1, "old"), (2, 0, "old"), (None, 5, "old")]
+    store.write_game_store(spark.createDataFrame(old, schema), path)
+    delivery = spark.createDataFrame([(1, 0, "new"), (3, 0, "new")], schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish_version", stop)  # everything is written, nothing is switched
+        with pytest.raises(KeyboardInterrupt):
+            store.replace_games(spark, path, delivery)
+    assert rows() == sorted(old, key=str)
+    for _ in range(2):
+        store.replace_games(spark, path, delivery)
+        assert rows() == sorted([(1, 0, "new"), (2, 0, "old"), (3, 0, "new"), (None, 5, "old")], key=str)

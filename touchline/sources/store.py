@@ -2,14 +2,16 @@
 
 Actions are stored partitioned by competition and season (partition pruning
 for one competition-season), sorted by game and action inside the files.
-Upserts go to a store partitioned by a game bucket: a corrected delivery
-rewrites only the buckets of its games, with dynamic partition overwrite, so
+Upserts go to a store of versions: a corrected delivery is added as a new
+version, and readers take each game from the latest version that holds it. So
 every game is either entirely old or entirely new, and applying the same
-delivery again gives the same store.
+delivery again gives the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,50 +70,43 @@ def read_match_data(spark: SparkSession, store_dir: str, competition_id: int, se
     return acts.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
 
 
-# Buckets of the upsert store: a delivery rewrites only the buckets of its games,
-# about 1/1024 of the store per touched bucket.
-GAME_BUCKETS = 1024
-
-
-def game_bucket(buckets: int = GAME_BUCKETS):
-    return F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int")
+def write_game_store(actions: DataFrame, store_dir: str) -> None:
+    """Write ``actions`` as the first version of a new store; ``store_dir`` must not exist yet."""
+    (actions.withColumn("store_version", F.lit(0)).repartitionByRange("game_id").sortWithinPartitions("game_id", "action_id")
+            .write.partitionBy("store_version").parquet(store_dir))
 
 
-def write_game_store(actions: DataFrame, store_dir: str, buckets: int = GAME_BUCKETS) -> None:
-    """Write ``actions`` as a fresh store partitioned by game bucket."""
-    (actions.withColumn("game_bucket", game_bucket(buckets))
-            .repartitionByRange("game_bucket", "game_id")
-            .sortWithinPartitions("game_bucket", "game_id", "action_id")
-            .write.mode("overwrite").partitionBy("game_bucket").parquet(store_dir))
+def read_game_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows of each game from the latest version that holds it. Rows without a game id count as one game."""
+    rows = spark.read.parquet(store_dir)
+    latest = rows.groupBy(F.col("game_id").alias("_game")).agg(F.max("store_version").alias("_latest"))
+    current = rows.join(latest, rows["game_id"].eqNullSafe(latest["_game"]) & (rows["store_version"] == latest["_latest"]))
+    return current.drop("store_version", "_game", "_latest")
 
 
-def read_game_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(store_dir).drop("game_bucket")
+def publish_version(spark: SparkSession, store_dir: str, staged: str) -> None:
+    """Make the complete folder ``staged`` the next version of the store by one rename."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(store_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path(store_dir))]
+    version = 1 + max(int(name.split("=")[1]) for name in names if name.startswith("store_version="))
+    if not fs.rename(path(staged), path(f"{store_dir}/store_version={version}")):
+        raise OSError(f"could not publish {staged} as version {version} of {store_dir}")
 
 
-def replace_games(spark: SparkSession, store_dir: str, delivery: DataFrame, staging_dir: str,
-                  buckets: int = GAME_BUCKETS) -> None:
+def replace_games(spark: SparkSession, store_dir: str, delivery: DataFrame) -> None:
     """Replace every game present in ``delivery`` by the delivery's rows.
 
-    The new contents of the touched buckets (their other games plus the
-    delivery) are first written to ``staging_dir``, which belongs to this one
-    delivery; then they are swapped in with dynamic partition overwrite. A stop
-    before the staging table is complete leaves the store as it was. A stop
-    during the swap can leave some buckets replaced and others not; a rerun
-    finds the complete staging table and swaps it in again without reading
-    the store, so no game is lost and every game ends entirely new.
+    Only the delivery is written, into a folder that readers skip; one rename
+    then makes it the store's next version. A reader sees all its games old or
+    all new, and a run stopped at any point can simply be repeated. This needs
+    a file system that renames folders in one step, and one writer at a time.
+
+    Replaced rows stay on disk. To merge many versions, write
+    ``read_game_store`` to a new store.
     """
-    if not path_exists(spark, f"{staging_dir}/_SUCCESS"):
-        store = spark.read.parquet(store_dir)
-        cols = [c for c in store.columns if c != "game_bucket"]
-        dl = delivery.select(*cols).withColumn("game_bucket", game_bucket(buckets))
-        touched = dl.select("game_bucket").distinct()
-        games = dl.select("game_id").distinct()
-        kept = (store.join(touched, "game_bucket", "left_semi").join(games, "game_id", "left_anti")
-                .select(*cols, "game_bucket"))
-        (kept.unionByName(dl).repartitionByRange("game_bucket", "game_id")
-             .sortWithinPartitions("game_bucket", "game_id", "action_id")
-             .write.mode("overwrite").partitionBy("game_bucket").parquet(staging_dir))
-    staged = spark.read.parquet(staging_dir)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("game_bucket").parquet(store_dir))
+    fields = [f for f in spark.read.parquet(store_dir).schema.fields if f.name != "store_version"]
+    staged = f"{store_dir}/_staged-{uuid.uuid4().hex}"
+    (delivery.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+             .repartitionByRange("game_id").sortWithinPartitions("game_id", "action_id").write.parquet(staged))
+    publish_version(spark, store_dir, staged)
