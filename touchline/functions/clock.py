@@ -47,9 +47,10 @@ def clock_label(seconds="time_seconds") -> Column:
 
 def goal_caption(date="game_date", home="home_team_name", home_score="home_score", away_score="away_score",
                  away="away_team_name", minute="minute") -> Column:
-    """'<date> <home> <h>-<a> <away> <minute + 1>'' for a goal picture or table."""
-    return F.format_string("%s %s %d-%d %s %d'", F.date_format(_col(date), "yyyy-MM-dd"), _col(home),
-                           _col(home_score), _col(away_score), _col(away), _col(minute) + 1)
+    """'<date> <home> <h>-<a> <away> <minute + 1>'' for a goal picture or table; NULL if a part is missing."""
+    number = lambda c: _col(c).cast("long").cast("string")
+    return F.concat(F.date_format(_col(date), "yyyy-MM-dd HH:mm:ss"), F.lit(" "), _col(home), F.lit(" "), number(home_score),
+                    F.lit("-"), number(away_score), F.lit(" "), _col(away), F.lit(" "), (_col(minute) + 1).cast("string"), F.lit("'"))
 
 
 def action_label(game="game_id", action="action_id") -> Column:

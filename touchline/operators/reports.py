@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import geometry as geo
+from touchline.functions.clock import goal_caption, match_minute
 from touchline.functions.vocab import type_name
 from touchline.operators.ordered import rank_rows
 from touchline.operators.valuation import scenario_wide
@@ -360,6 +361,66 @@ def value_histogram(spark: SparkSession, df: DataFrame, col: str = "vaep_adjuste
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
+SCATTER_CHARTS = {
+    "total": ("vaep_adjusted", "vaep"),
+    "offensive": ("vaep_adjusted_offensive", "vaep_offensive"),
+    "defensive": ("vaep_adjusted_defensive", "vaep_defensive"),
+    "gain_offensive": ("p_success", "diff_vaep_adjusted_offensive"),
+    "gain_defensive": ("p_success", "diff_vaep_adjusted_defensive"),
+}
+
+
+def value_scatter_grid(report: DataFrame, bins: int = 20, dribble_type: int = 21) -> DataFrame:
+    """The value scatter charts as cells: count, mean success probability and success rate.
+
+    Each chart is cut into ``bins`` x ``bins`` cells between its own extremes;
+    the value charts come a second time without dribbles. Actions that lack a
+    value of a chart are counted in a cell with a NULL bin. ``report`` is read
+    twice, for the extremes and for the cells.
+    """
+    points = [F.struct(F.lit(chart).alias("chart"), F.lit(dribbles).alias("with_dribbles"), F.col(x).alias("x"), F.col(y).alias("y"))
+              for chart, (x, y) in SCATTER_CHARTS.items() for dribbles in (True, False) if dribbles or x != "p_success"]
+    covered = report.select("type_id", "result_id", "p_success", F.explode(F.array(*points)).alias("_p")).select(
+        "type_id", "result_id", "p_success", "_p.*").where(
+        F.col("with_dribbles") | ~F.col("type_id").eqNullSafe(F.lit(dribble_type)))
+    chart = ["chart", "with_dribbles"]
+    extremes = covered.groupBy(*chart).agg(*[f(a).alias(f"{a}_{n}") for a in "xy" for n, f in (("min", F.min), ("max", F.max))])
+    placed = covered.join(F.broadcast(extremes), chart)  # one row per chart
+    for a in "xy":
+        low, width = F.col(f"{a}_min"), (F.col(f"{a}_max") - F.col(f"{a}_min")) / bins
+        cell = F.when(width > 0, F.least(F.floor((F.col(a) - low) / width + 1e-9) + 1, F.lit(bins))).otherwise(1)
+        placed = placed.withColumn(f"{a}_bin", F.when(F.col(a).isNotNull(), cell).cast("int")).withColumn(
+            f"{a}_lo", low + (F.col(f"{a}_bin") - 1) * width)
+    return placed.groupBy(*chart, "x_bin", "y_bin").agg(
+        F.min("x_lo").alias("x_lo"), F.min("y_lo").alias("y_lo"), F.count("*").alias("n"), F.avg("p_success").alias("p_success_mean"),
+        F.avg(F.coalesce((F.col("result_id") == 1).cast("double"), F.lit(0.0))).alias("success_rate"))
+
+
+def goal_report(report: DataFrame, games: DataFrame, teams: DataFrame, players: DataFrame,
+                offsets: Sequence[int] = (-4, -2, -1, 0)) -> DataFrame:
+    """Every goal from a shot with its caption and the values of the actions ``offsets`` from it.
+
+    ``report`` also carries period_id and time_seconds; it is read twice, for
+    the goals and for their build-up.
+    """
+    order = Window.partitionBy("game_id").orderBy("period_id", "action_id")
+    goals = report.where("type_id = 11 AND result_id = 1").select(
+        "game_id", F.row_number().over(order).alias("goal_number"), F.col("action_id").alias("_goal"), match_minute().alias("minute"))
+    names = teams.select("team_id", "team_name").dropDuplicates(["team_id"])
+    home, away = (names.select(F.col("team_id").alias(f"{side}_team_id"), F.col("team_name").alias(f"{side}_team_name"))
+                  for side in ("home", "away"))
+    captions = games.dropDuplicates(["game_id"]).join(home, "home_team_id", "left").join(away, "away_team_id", "left")
+    steps = (goals.join(captions, "game_id", "left").select("game_id", "goal_number", "_goal", goal_caption().alias("caption"))
+             .withColumn("offset", F.explode(F.array(*[F.lit(o) for o in offsets])))
+             .withColumn("action_id", F.col("_goal") + F.col("offset")))
+    second = F.pmod(F.floor("time_seconds"), F.lit(60))
+    return (report.join(steps, ["game_id", "action_id"])
+            .join(players.select("player_id", "player_name").dropDuplicates(["player_id"]), "player_id", "left")
+            .select("game_id", "goal_number", "offset", "action_id", "caption",
+                    F.concat(match_minute().cast("string"), F.lit("m"), second.cast("string"), F.lit("s")).alias("clock"),
+                    type_name().alias("type_name"), "team_id", "player_name", "vaep", "p_success", "vaep_adjusted"))
+
+
 def value_quantiles(values: DataFrame, col: str = "vaep_value", accuracy: int = 10000) -> DataFrame:
     """n and approximate 10th, 50th and 90th percentiles of ``col`` per type_name
     (relative rank error 1 / accuracy, computed with mergeable sketches)."""
