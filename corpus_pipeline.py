@@ -22,6 +22,11 @@ SHARD_BYTES = 64 << 20
 MAX_BROADCAST_IDS = 4_000_000  # 64 MB on each executor
 
 
+def few(ids: DataFrame) -> DataFrame:
+    """``ids`` (a written table) to broadcast, so that the texts joined with it need no shuffle; as it is beyond the bound."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity is ``TOXIC_FROM`` or more; the model learns from all labels."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -35,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     kept = Scratch(spark, "kept").table(
         similar_documents(docs).where("id = component_id").groupBy("id").agg(F.count("*").alias("_rows")), "kept")
-    joined = lambda rows: docs.join(rows, docs["doc_id"] == rows["id"], "left_semi")
+    joined = lambda rows: docs.join(few(rows), docs["doc_id"] == rows["id"], "left_semi")
     return (joined(kept.where("_rows = 1")).union(joined(kept.where("_rows > 1")).dropDuplicates(["doc_id"]))
             .union(docs.where("doc_id IS NULL")))
 
@@ -43,8 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, also with other values."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("id").distinct()
-    leaks = Scratch(spark, "leaked").table(leaks, "leaked")
-    leaks = F.broadcast(leaks) if leaks.count() <= MAX_BROADCAST_IDS else leaks
+    leaks = few(Scratch(spark, "leaked").table(leaks, "leaked"))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["id"]), "left_anti")
 
 
@@ -59,8 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = mix_sources(sizes, size_col="_size", order_col="_key").where("copies > 0")
     copies = Scratch(spark, "copies").table(mixed.select(F.col("_key").alias("_of"), F.col("source").alias("_from"),
                                                            F.col("copies").alias("_copies")), "copies")
-    copies = F.broadcast(copies) if copies.count() <= MAX_BROADCAST_IDS else copies
-    taken = keyed.join(copies, (F.col("_key") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_from")))
+    taken = keyed.join(few(copies), (F.col("_key") == F.col("_of")) & F.col("source").eqNullSafe(F.col("_from")))
     return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
