@@ -108,6 +108,18 @@ def test_leaks_survive_new_values_but_not_mixed_ones(spark):
     assert templates.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_beside_variants_of_themselves(spark):
+    item = "A train leaves at 9 with Anna aboard and covers 120 km before Anna gets off after 120 km of track."
+    variants = [item.replace("Anna", name).replace("120", far).replace("9", at)
+                for name, far, at in [("Omar", "75", "8"), ("Ines", "31", "7"), ("Paul", "64", "5")]]
+    mixed = re.sub("120|Anna", lambda m, n=iter(["Omar", "75", "Ines", "31"]): next(n), item)
+    rows = [(1, " ".join([item, *variants])), (2, f"{variants[0]}\n{' '.join(words(4, 300))}\n{item}"), (3, f"{mixed} {mixed}"),
+            (4, item), (4, variants[0]), (None, item), (None, variants[1])]
+    bench = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = templates.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench, agreement=0.95).collect()
+    assert sorted((r["id"] or 0, r["coverage"]) for r in found) == [(0, 1), (1, 1), (2, 1), (4, 1)]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, f"s{i % 4}" if i % 7 else None, int(n)) for i, n in enumerate(np.random.default_rng(3).integers(0, 60, 4000))]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long")

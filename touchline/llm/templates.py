@@ -87,8 +87,16 @@ def _windows(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return mix(hashes[good]), owner[good] if n else good, good - bounds[owner[good]] if n else good, slots
 
 
+def _first_seen(owner: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether a window is the first of its text with this hash and these slot values."""
+    first = np.zeros(len(hashes), bool)
+    values = (slots * keys(WINDOW, 47)).sum(1, dtype=np.uint64)
+    first[np.unique(mix(mix(hashes + values) + owner.astype(np.uint64)), return_index=True)[1]] = True
+    return first
+
+
 def _window_rows(bits: int = 0, seen=None):
-    """Rows (id, window, place, slots); with a filter only windows that may be in the benchmark."""
+    """Rows (id, part, window, place, slots, first); with a filter only windows that may be in the benchmark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None if seen is None else seen.value
         for batch in batches:
@@ -101,8 +109,10 @@ def _window_rows(bits: int = 0, seen=None):
                 if len(hashes):
                     lists = pa.ListArray.from_arrays(pa.array((np.arange(len(hashes) + 1) * WINDOW).astype(np.int32)),
                                                      pa.array(slots.reshape(-1).view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + part.first)), pa.array(hashes.view(np.int64)),
-                                                      pa.array(place), lists], ["id", "window", "place", "slots"])
+                    rows = pa.array(owner + part.first)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(hashes.view(np.int64)), pa.array(place), lists,
+                         pa.array(_first_seen(owner, hashes, slots))], ["id", "part", "window", "place", "slots", "first"])
     return run
 
 
@@ -123,34 +133,49 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``coverage`` is the share of the item's template windows found in the
     document, ``agreement`` the share of slot values that keep their usual
-    counterpart (1 without slots). Items of fewer than ``WINDOW`` words, or made
-    of placeholders mostly, are too unspecific to be found. Rows that repeat an
-    id count as one document; NULL texts hold nothing, and a document without
-    an id is reported with a NULL id. Other columns are ignored.
+    counterpart (1 without slots). Each occurrence of the item is judged by
+    itself, so variants with other values beside it don't hide it; so is the
+    document as a whole, for an item told in scattered pieces. The values
+    returned are those of the fullest that passes. Items of fewer than
+    ``WINDOW`` words, or made of placeholders mostly, are too unspecific to be
+    found. Rows that repeat an id count as one document; NULL texts hold
+    nothing, and a document without an id is reported with a NULL id. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "leaks")
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
-    id_type = lambda df, c: df.schema[c].dataType.simpleString()
-    wanted = scratch.table(items.mapInArrow(_window_rows(), f"id {id_type(benchmark, item_col)}, window long, place long, slots array<long>")
+    rows = lambda df, key, text: df.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("part"))
+    schema = lambda df, key: (f"id {df.schema[key].dataType.simpleString()}, part long, window long, place long, slots array<long>, "
+                              "first boolean")
+    wanted = scratch.table(rows(benchmark, item_col, item_text_col).mapInArrow(_window_rows(), schema(benchmark, item_col))
                            .dropDuplicates(["id", "window", "place"])
                            .select(F.col("id").alias("item_id"), "window", "place", F.col("slots").alias("item_slots")), "benchmark")
     bits, table = _filter_table(wanted, wanted.count())
     held = spark.sparkContext.broadcast(table)
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _window_rows(bits, held), f"id {id_type(docs, id_col)}, window long, place long, slots array<long>")
-    hits = scratch.table(found.select("id", "window", "slots").distinct().join(wanted, "window")
-                         .select("id", "item_id", "place", "item_slots", "slots"), "hits")
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
-    covered = hits.groupBy("id", "item_id").agg(F.countDistinct("place").alias("found"))
-    values = (hits.select("id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).where("s.item_slots <> 0")
-              .groupBy("id", "item_id", "s.item_slots", "s.slots").agg(F.count("*").alias("n"))
-              .groupBy("id", "item_id", "item_slots").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
-              .groupBy("id", "item_id").agg((F.sum("usual") / F.sum("n")).alias("agreement")))
-    same = lambda a, b: a["id"].eqNullSafe(b["id"]) & a["item_id"].eqNullSafe(b["item_id"])
-    sizes = sizes.withColumnRenamed("item_id", "sized_item")
-    covered = covered.join(sizes, covered["item_id"].eqNullSafe(sizes["sized_item"]))
+    # occurrences side by side are an item's length apart, so half of it never holds two
+    sizes = scratch.table(wanted.groupBy(F.col("item_id").alias("sized_item")).agg(
+        F.countDistinct("place").alias("windows"), F.floor((F.max("place") + WINDOW) / 4).alias("slack")), "sizes")
+    found = rows(docs, id_col, text_col).mapInArrow(_window_rows(bits, held), schema(docs, id_col)).withColumnRenamed("place", "at")
+    hits = scratch.table(found.join(wanted, "window").select("id", "part", "item_id", "place", "at", "item_slots", "slots", "first"), "hits")
+
+    shift = F.col("at") - F.col("place")
+    cell = F.floor(shift / F.col("slack"))
+    whole = F.when(F.col("first"), F.when(F.col("id").isNull(), F.col("part")).otherwise(F.lit(0)))
+    occurrences = F.array_compact(F.array(F.xxhash64("part", F.lit("exact"), shift), F.xxhash64("part", F.lit("near"), cell),
+                                          F.xxhash64("part", F.lit("near"), cell + 1), whole))
+    placed = hits.join(sizes, hits["item_id"].eqNullSafe(sizes["sized_item"])).select(
+        "id", "item_id", "place", "item_slots", "slots", "windows", F.explode(occurrences).alias("occurrence"))
+    group = ["id", "item_id", "occurrence"]
+    same = lambda a, b: a["id"].eqNullSafe(b["id"]) & a["item_id"].eqNullSafe(b["item_id"]) & (a["occurrence"] == b["occurrence"])
+    covered = scratch.table(placed.groupBy(*group, "windows").agg(F.countDistinct("place").alias("found")).select(
+        *group, (F.col("found") / F.col("windows")).alias("coverage")).where(F.col("coverage") >= coverage), "covered")
+    values = (placed.join(covered, same(placed, covered), "left_semi")
+              .select(*group, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).where("s.item_slots <> 0")
+              .groupBy(*group, "s.item_slots", "s.slots").agg(F.count("*").alias("n"))
+              .groupBy(*group, "item_slots").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
+              .groupBy(*group).agg((F.sum("usual") / F.sum("n")).alias("agreement")))
     return (covered.join(values, same(covered, values), "left")
-            .select(covered["id"], covered["item_id"], (F.col("found") / F.col("windows")).alias("coverage"),
-                    F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
-            .where((F.col("coverage") >= coverage) & (F.col("agreement") >= agreement)))
+            .select(covered["id"], covered["item_id"], "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
+            .where(F.col("agreement") >= agreement)
+            .groupBy("id", "item_id").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
+            .select("id", "item_id", "best.coverage", "best.agreement"))
