@@ -120,6 +120,16 @@ def test_leaks_are_found_beside_variants_of_themselves(spark):
     assert sorted((r["id"] or 0, r["coverage"]) for r in found) == [(0, 1), (1, 1), (2, 1), (4, 1)]
 
 
+def test_short_items_and_items_of_values_are_found_word_for_word(spark):
+    items = ["What is 17 * 24?", "Compute 12 + 35 + 48 + 7 + 91.", "0 0 3 0 0 0 3 3 0", "...", None]
+    plain = " ".join(words(6, 40))
+    texts = [f"{plain} (What is 17 * 24?) {plain}", "what is 17 * 24", "What is 17 + 24?", "What is 17 * 25?", f"{plain}\nCompute 12 + 35 + 48 + 7 + 91.",
+             "Compute 12 + 35 + 48 + 7 + 92.", "0 0 0 3 0 0 0 3 3 0 0", "0 0 3 0 0 0 3 3", "What is 17 *", "24?", plain, "", None]
+    bench = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    found = templates.find_leaks(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), bench).collect()
+    assert sorted((r["id"], r["item_id"]) for r in found) == [(0, 0), (1, 0), (4, 1), (6, 2)]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, f"s{i % 4}" if i % 7 else None, int(n)) for i, n in enumerate(np.random.default_rng(3).integers(0, 60, 4000))]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long")

@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question that was only
 given new values keeps its template. Windows of template words are hash-joined
 with those of the benchmark. What the placeholders stood for is compared as
-well: each value of the benchmark must keep turning into the same value.
+well: each value of the benchmark must keep turning into the same value. Items
+too short or too full of values for that are found word for word.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.scratch import Scratch
-from touchline.llm.text import Texts, keys, mix, texts
+from touchline.llm.text import Texts, keys, mix, sequence_hashes, texts
 
 WINDOW = 6
 MAX_FILTER_BITS = 1 << 26
@@ -32,6 +33,7 @@ _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
 _IN_NUMBER = _DIGIT | np.isin(_BYTES, [ord(c) for c in ".,:/-"])
 _STOP = np.isin(_BYTES, [ord(c) for c in ".!?:"])
+_AROUND = np.isin(_BYTES, [ord(c) for c in ".,;:!?\"'`()[]{}<>*_"])
 
 
 def _unit_hashes() -> np.ndarray:
@@ -87,6 +89,61 @@ def _windows(run: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return mix(hashes[good]), owner[good] if n else good, good - bounds[owner[good]] if n else good, slots
 
 
+def _may_hold(table: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set in a table of ``_filter_table``."""
+    at = hashes & np.uint64(bits - 1)
+    return (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def exact_words(run: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word with its values and signs, and where each text's words begin.
+
+    Quotes, brackets and stops around a word are left out; a word of nothing else stays.
+    """
+    starts, ends, bounds = run.words()
+    at = np.flatnonzero(~_AROUND[run.data])
+    if len(at):
+        first = at[np.minimum(np.searchsorted(at, starts), len(at) - 1)]
+        last = at[np.maximum(np.searchsorted(at, ends) - 1, 0)] + 1
+        inner = (first >= starts) & (first < ends)
+        starts, ends = np.where(inner, first, starts), np.where(inner, last, ends)
+    return run.span_hashes(starts, ends), bounds
+
+
+def _item_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item_id, sequence, window, length) of the items without a template window; ``window`` is of their first words."""
+    for batch in batches:
+        for part in texts(batch.column(1)):
+            word, bounds = exact_words(part)
+            rows = np.setdiff1d(np.flatnonzero(np.diff(bounds)), _windows(part)[1])
+            start, stop = bounds[rows], bounds[rows + 1]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows + part.first)), pa.array(sequence_hashes(word, start, stop).view(np.int64)),
+                 pa.array(sequence_hashes(word, start, np.minimum(stop, start + WINDOW)).view(np.int64)), pa.array(stop - start)],
+                ["item_id", "sequence", "window", "length"])
+
+
+def _document_sequences(lengths: list[int], bits: int, seen):
+    """Rows (id, sequence) for runs of words as long as an item, where the first words may be an item's."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts(batch.column(1)):
+                word, bounds = exact_words(part)
+                start = np.arange(len(word))
+                owner = np.searchsorted(bounds, start, side="right") - 1
+                starts = {}
+                for n in sorted({min(n, WINDOW) for n in lengths}):
+                    fits = start[start + n <= bounds[owner + 1]]
+                    starts[n] = fits[_may_hold(seen.value, bits, sequence_hashes(word, fits, fits + n))]
+                for n in lengths:
+                    at = starts[min(n, WINDOW)]
+                    at = at[at + n <= bounds[owner[at] + 1]]
+                    found = np.unique(np.stack([owner[at].astype(np.uint64), sequence_hashes(word, at, at + n)]), axis=1)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found[0].astype(np.int64) + part.first)),
+                                                      pa.array(found[1].view(np.int64))], ["id", "sequence"])
+    return run
+
+
 def _first_seen(owner: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Whether a window is the first of its text with this hash and these slot values."""
     first = np.zeros(len(hashes), bool)
@@ -103,8 +160,7 @@ def _window_rows(bits: int = 0, seen=None):
             for part in texts(batch.column(1)):
                 hashes, owner, place, slots = _windows(part)
                 if table is not None:
-                    at = hashes & np.uint64(bits - 1)
-                    near = (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+                    near = _may_hold(table, bits, hashes)
                     hashes, owner, place, slots = hashes[near], owner[near], place[near], slots[near]
                 if len(hashes):
                     lists = pa.ListArray.from_arrays(pa.array((np.arange(len(hashes) + 1) * WINDOW).astype(np.int32)),
@@ -127,6 +183,19 @@ def _filter_table(windows: DataFrame, n: int) -> tuple[int, np.ndarray]:
     return bits, table
 
 
+def _exact_leaks(docs: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """(id, item_id) of documents with an item that has no template window; None if there is no such item."""
+    kind = lambda df: df.schema["id"].dataType.simpleString()
+    exact = scratch.table(items.mapInArrow(_item_sequences, f"item_id {kind(items)}, sequence long, window long, length long"), "exact")
+    lengths = [r["length"] for r in exact.select("length").distinct().orderBy("length").collect()]
+    if not lengths:
+        return None
+    bits, table = _filter_table(exact, exact.count())
+    held = docs.sparkSession.sparkContext.broadcast(table)
+    found = docs.select("id", "text").mapInArrow(_document_sequences(lengths, bits, held), f"id {kind(docs)}, sequence long")
+    return found.join(exact, "sequence").select("id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", coverage: float = 0.3, agreement: float = 0.8) -> DataFrame:
     """(id, item_id, coverage, agreement) for every document that holds a benchmark item.
@@ -137,10 +206,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     itself, so variants with other values beside it don't hide it; so is the
     document as a whole, for an item told in scattered pieces. The values
     returned are those of the fullest that passes. Items of fewer than
-    ``WINDOW`` words, or made of placeholders mostly, are too unspecific to be
-    found. Rows that repeat an id count as one document; NULL texts hold
-    nothing, and a document without an id is reported with a NULL id. Other
-    columns are ignored.
+    ``WINDOW`` words, or made of placeholders mostly, are found word for word
+    only, whatever their length, with a coverage and agreement of 1. Rows that
+    repeat an id count as one document; NULL texts hold nothing, and a document
+    without an id is reported with a NULL id. Other columns are ignored.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "leaks")
@@ -174,8 +243,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               .groupBy(*group, "s.item_slots", "s.slots").agg(F.count("*").alias("n"))
               .groupBy(*group, "item_slots").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
               .groupBy(*group).agg((F.sum("usual") / F.sum("n")).alias("agreement")))
-    return (covered.join(values, same(covered, values), "left")
-            .select(covered["id"], covered["item_id"], "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
-            .where(F.col("agreement") >= agreement)
-            .groupBy("id", "item_id").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
-            .select("id", "item_id", "best.coverage", "best.agreement"))
+    leaks = (covered.join(values, same(covered, values), "left")
+             .select(covered["id"], covered["item_id"], "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
+             .where(F.col("agreement") >= agreement)
+             .groupBy("id", "item_id").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
+             .select("id", "item_id", "best.coverage", "best.agreement"))
+    exact = _exact_leaks(rows(docs, id_col, text_col), rows(benchmark, item_col, item_text_col), scratch)
+    return leaks if exact is None else leaks.union(exact.select("id", "item_id", F.lit(1.0), F.lit(1.0)))

@@ -53,6 +53,14 @@ def _powers(base: int, n: int, _known: dict = {}) -> np.ndarray:
     return have[:n]
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[start:end]``, wherever it stands."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Texts:
     """A run of whole texts: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -78,10 +86,7 @@ class Texts:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span, A-Z read as a-z."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[LOWER[self.data]] * _powers(_BASE, n), out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
+        return sequence_hashes(_BYTE_KEYS[LOWER[self.data]], starts, ends)
 
 
 def texts(column: pa.Array) -> Iterator[Texts]:
