@@ -33,23 +33,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text in ``_key``, which tells documents apart that share an id or have none."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep the document with the smallest id of each group of near duplicates, one without an id only if none has one.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Of rows that agree in id and text one stays; rows with neither id nor words all stay.
     """
-    kept = Scratch(spark, "kept").table(
-        similar_documents(docs).where("id = component_id").groupBy("id").agg(F.count("*").alias("_rows")), "kept")
-    joined = lambda rows: docs.join(few(rows), docs["doc_id"] == rows["id"], "left_semi")
-    return (joined(kept.where("_rows = 1")).union(joined(kept.where("_rows > 1")).dropDuplicates(["doc_id"]))
-            .union(docs.where("doc_id IS NULL")))
+    keyed, scratch = with_key(docs), Scratch(spark, "kept")
+    groups = scratch.table(similar_documents(keyed, id_col="_key").groupBy("id").agg(
+        F.min("component_id").alias("component"), F.max("n_shingles").alias("_shingles"), F.count("*").alias("_rows")), "groups")
+    ids = keyed.select(F.col("_key").alias("id"), "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id", "_shingles", "_rows")).alias("first")
+    kept = scratch.table(groups.join(ids, "id").groupBy("component").agg(first).select(
+        "first.id", ((F.col("first._rows") > 1) & ((F.col("first._shingles") > 0) | ~F.col("first.unnamed"))).alias("_repeated")), "kept")
+    joined = lambda rows: keyed.join(few(rows), keyed["_key"] == rows["id"], "left_semi")
+    return joined(kept.where("NOT _repeated")).union(joined(kept.where("_repeated")).dropDuplicates(["_key"])).drop("_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, also with other values."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("id").distinct()
+    keyed = with_key(docs)
+    leaks = find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key").select("id").distinct()
     leaks = few(Scratch(spark, "leaked").table(leaks, "leaked"))
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["id"]), "left_anti")
+    return keyed.join(leaks, keyed["_key"] == leaks["id"], "left_anti").drop("_key")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The copies are settled without the texts and joined back by a hash of id and
     text. Rows of a source that agree in both are settled as one.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = with_key(docs)
     sizes = with_sizes(keyed.select("_key", "source", "text"), name="_size").groupBy("_key", "source").agg(F.sum("_size").alias("_size"))
     mixed = mix_sources(sizes, size_col="_size", order_col="_key").where("copies > 0")
     copies = Scratch(spark, "copies").table(mixed.select(F.col("_key").alias("_of"), F.col("source").alias("_from"),

@@ -47,3 +47,16 @@ def test_mix_takes_each_source_near_its_target(spark, tables):
     total = sum(before.values())
     for place, source in enumerate("abc"):
         assert abs(after[source] - total * (place + 1) / 6) <= 80
+
+
+def test_documents_without_a_unique_id_are_worked_on_singly(spark, tables):
+    copy, leak = sentence(601, 60), sentence(3, 30)
+    rows = [(None, copy), (None, copy + " more"), (None, sentence(602, 50)), (None, f"{sentence(603, 50)} {leak}"), (None, None), (None, None),
+            (5, sentence(604, 50)), (5, sentence(605, 50)), (5, sentence(605, 50)), (6, leak), (6, sentence(606, 50)),
+            (9, sentence(607, 60)), (8, sentence(607, 60) + " more"), (None, sentence(607, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = lambda found: sorted(found, key=str)
+    single = order(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, tables).collect()))
+    assert single in [order([rows[i], *rows[2:8], *rows[9:11], rows[12]]) for i in (0, 1)]
+    clean = order(map(tuple, corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()))
+    assert clean == order(r for r in rows if leak not in (r[1] or ""))
