@@ -162,6 +162,15 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert got == {1: (rows[0][1], 0), 2: (own[1], 1), 3: (own[2] + "\n", 1), 4: (own[3], 0), 5: (None, 0), 6: ("", 0)}
 
 
+def test_short_lines_recur_as_they_are_and_longer_ones_with_other_names(spark):
+    # made-up page furniture
+    texts = ["All rights reserved.\n\nWritten by Anna Meyer for the Daily News\nPage 3\nThe Mill was built by the river",
+             "all rights  reserved.\n\nWritten by Omar for the Daily News\nPage 4\nThe mill was sold by the river", "Page 4\nyes", "yes\n"]
+    got = lines.drop_recurring_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_dropped"]) for r in got] == [
+        (texts[0], 0), ("\nPage 4\nThe mill was sold by the river", 2), ("yes", 1), ("", 1)]
+
+
 def test_chat_round_trip_and_exact_mask(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")

@@ -3,7 +3,8 @@
 Each line descends a tree of fixed depth: its word count, its two leading
 words, and a template. Words with digits are variable, and so is one quarter of
 the line at a time, so lines that differ in a name, a date or a short phrase
-meet in one template. A template seen in several documents stays in the first.
+meet in one template. Shorter lines may differ in one name, the shortest in
+nothing. A template seen in several documents stays in the first.
 """
 
 from __future__ import annotations
@@ -16,21 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.scratch import Scratch
-from touchline.llm.text import Texts, keys, mix, texts
+from touchline.llm.text import Texts, keys, mix, sequence_hashes, texts
 
 PARTS, LEADING, VARIABLE = 4, 2, keys(1, 53)[0]
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 
 
-def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number and templates of every line of at least ``min_words`` words.
+def name_templates(run: Texts, starts: np.ndarray, word: np.ndarray, first: np.ndarray, n: np.ndarray,
+                   least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and template of each name that leaves at least ``least`` other words of its line.
 
-    The first template holds the whole line, the others leave out a quarter
-    each; lines under ``min_wild`` words repeat the first.
+    A name is a run of words with capitals, of any length; a single capital that
+    begins a line is none. ``word``, ``first`` and ``n`` are the hashes of all
+    words, and each line's first word and number of words.
+    """
+    head, second = run.data[starts], run.data[np.minimum(starts + 1, len(run.data) - 1)]
+    capital = (head >= 65) & (head <= 90) | (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
+    begins, ends = np.zeros(len(word) + 1, bool), np.zeros(len(word) + 1, bool)
+    begins[first], ends[first + n] = True, True
+    before = np.concatenate([[False], capital[:-1]]) & ~begins[:-1]
+    after = np.concatenate([capital[1:], [False]]) & ~ends[1:]
+    start, stop = np.flatnonzero(capital & ~before), np.flatnonzero(capital & ~after) + 1
+    line = np.searchsorted(first, start, side="right") - 1
+    good = (n[line] - (stop - start) >= least) & ~(begins[start] & (stop - start == 1))
+    start, stop, line = start[good], stop[good], line[good]
+    left, right = sequence_hashes(word, first[line], start), sequence_hashes(word, stop, first[line] + n[line])
+    return line, mix(left * keys(2, 61)[0] + right * keys(2, 61)[1])
+
+
+def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and number of every line with words, the bounds of its templates, and all templates.
+
+    The first template holds the whole line, exactly in lines under
+    ``min_words`` words. Lines of ``min_wild`` words have others that leave out a
+    quarter each, those between the two have others that leave out a name each.
     """
     starts, ends, bounds = run.words()
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PARTS + 1), np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint64)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[run.data])])
     variable = digits[ends] > digits[starts]
     owner = np.repeat(np.arange(len(run)), np.diff(bounds))
@@ -39,6 +63,7 @@ def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarra
     first = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])]))
     n = np.diff(np.append(first, len(starts)))
     literal = 2 * np.add.reduceat(variable.astype(np.int64), first) <= n  # rows of numbers have no template
+    literal &= n >= min_words
     word = np.where(variable & np.repeat(literal, n), VARIABLE, run.span_hashes(starts, ends))
     at = np.arange(len(starts)) - np.repeat(first, n)
     placed = mix(word ^ mix(at.astype(np.uint64) + np.uint64(1)))
@@ -49,9 +74,13 @@ def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarra
     weights = keys(PARTS, 59)
     whole = (sums * weights).sum(1, dtype=np.uint64)
     views = np.stack([mix(whole + branch)] + [mix(whole - sums[:, k] * weights[k] + branch + np.uint64(k + 1)) for k in range(PARTS)], 1)
-    views[n < min_wild] = views[n < min_wild, :1]
-    kept = n >= min_words
-    return owner[first][kept], (line[first] - breaks[run.offsets[owner[first]]])[kept], views[kept]
+    wild, all_lines = np.flatnonzero(n >= min_wild), np.arange(len(n))
+    named, names = name_templates(run, starts, word, first, n, min_words)
+    names, named = names[n[named] < min_wild], named[n[named] < min_wild]
+    of = np.concatenate([all_lines, np.repeat(wild, PARTS), named])
+    templates = np.concatenate([views[:, 0], views[wild, 1:].reshape(-1), names])[np.argsort(of, kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(n)))])
+    return owner[first], line[first] - breaks[run.offsets[owner[first]]], bounds, templates
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
@@ -60,9 +89,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Documents are ordered by id. ``n_recurring`` counts a document's lines that
     other documents share, ``n_dropped`` those removed here because an earlier
-    one keeps them. Lines under ``min_words`` words always stay; lines of at
-    least ``min_wild`` words may differ in one quarter. NULL texts stay NULL. A
-    document without an id counts by a hash of its text; rows that repeat an id
+    one keeps them. Lines under ``min_words`` words recur only as they are, up to
+    case and spacing; longer ones may differ in numbers and in one name beside
+    ``min_words`` other words, lines of at least ``min_wild`` words in one
+    quarter. Blank lines and NULL texts stay. A document without an id counts by a hash of its text; rows that repeat an id
     count as one document. All other columns are kept.
     """
     scratch = Scratch(docs.sparkSession, "lines")
@@ -72,9 +102,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column(1)):
-                owner, line, views = line_templates(part, min_words, min_wild)
-                lists = pa.ListArray.from_arrays(pa.array((np.arange(len(line) + 1) * (PARTS + 1)).astype(np.int32)),
-                                                 pa.array(views.reshape(-1).view(np.int64)))
+                owner, line, bounds, views = line_templates(part, min_words, min_wild)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(views.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + part.first)), pa.array(line.astype(np.int32)),
                                                   lists], ["id", "line", "templates"])
 
