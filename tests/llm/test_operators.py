@@ -198,3 +198,19 @@ def test_pseudonyms_keep_format_and_link_documents(spark):
     assert re.fullmatch(r"ip \d{1,3}(\.\d{1,3}){3} on \d{4}-\d\d-\d\d", got[2]) and got[2] != texts[2]
     number = privacy.permute_number(F.col("id"), 7, 30, "k", "test")
     assert spark.range(210).select(number.alias("n")).distinct().where("n BETWEEN 0 AND 209").count() == 210
+
+
+def test_secrets_are_replaced_to_their_end(spark):
+    # made-up credentials
+    long = "".join(words(31, 5000))
+    secrets = ["eyJhbGciOi.eyJzdWIiOjE.c2lnbmF0dXJl", long, "p@ssw0rd$with%marks==", "correct horse battery", 'ab\\"cdefgh ij', "abc'defghi"]
+    texts = [f"token={secrets[0]} and more", f"see (token={secrets[0]}).", f"api_key: {long} end", f"password={secrets[2]} end",
+             f"pwd = '{secrets[3]}' end", f'secret="{secrets[4]}" end', f'"password={secrets[5]}","user":"bob"', "token: short one"]
+    got = [r["text"] for r in privacy.pseudonymise(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", t)))
+    for text, new, secret in zip(texts, got, [secrets[0], *secrets]):
+        before, after = text.split(secret)
+        assert new.startswith(before) and new.endswith(after) and shape(new) == shape(text)
+        part = new[len(before):len(new) - len(after)]
+        assert not any(w in part for w in re.findall(r"\w{5,}", secret)) and part[-4:] != secret[-4:]
+    assert got[0][6:40] == got[1][11:45] and got[7] == texts[7]

@@ -15,10 +15,13 @@ ROUNDS = 6
 FIRST_DAY, DAYS_A, DAYS_B = "1900-01-01", 17, 4297  # 17 * 4297 days: 1900 to 2099
 
 _SECRET_NAMES = r"(?:password|passwd|pwd|secret|token|api_key|apikey|access_key)"
+# a value in quotes ends with them; another at a blank, or at a quote that no word follows
+_QUOTED = "|".join(rf"{q}(?=[^{q}\n]{{8}})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'")
+_UNQUOTED = r"""["']?(?=(?:[^\s"']|["'](?=\w)){8})[^\s"']*+(?:["'](?=\w)[^\s"']*+)*+"""
 
 PATTERNS = {
     "email": r"[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": rf"(?i:{_SECRET_NAMES})[ ]{{0,2}}[=:][ ]{{0,2}}[\"']?[A-Za-z0-9+/_-]{{8,512}}|AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])",
+    "secret": rf"(?i:{_SECRET_NAMES})[ ]{{0,2}}[=:][ ]{{0,2}}(?:{_QUOTED}|{_UNQUOTED})|AKIA[0-9A-Z]{{16}}(?![A-Za-z0-9])",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}[./][0-9]{2}[./][0-9]{4}(?![0-9])",
@@ -142,8 +145,13 @@ def pseudonym(value: Column, key: str) -> Column:
     phone = _refill(value, F.concat(F.substring(digits, F.lit(1), code),
                                     permute_characters(F.substring(digits, code + 1, F.length(digits)), key, "phone")))
     name = F.regexp_extract(value, rf"^(?i:{_SECRET_NAMES})[ ]*[=:][ ]*[\"']?", 0)
+    # stops and brackets after a secret don't change its pseudonym
+    bare = F.regexp_replace(F.substring(value, F.length(name) + 1, F.length(value)), r"(?<![.,;:!?)\]}>])[.,;:!?)\]}>]++$", "")
+    secret = F.concat(name, _bind(bare, lambda x: permute_characters(x, key, "secret")),
+                      F.substring(value, F.length(name) + F.length(bare) + 1, F.length(value)))
     ssn = _refill(value, permute_characters(digits, key, "ssn"))
-    return (F.when(at > 0, email)
+    return (F.when(name != "", secret)
+            .when(at > 0, email)
             .when(is_a("ip"), F.when((octet(0) < 256) & (octet(1) < 256) & (octet(2) < 256) & (octet(3) < 256), ip).otherwise(value))
             .when(is_a("date"), F.when(number.between(0, DAYS_A * DAYS_B - 1), date).otherwise(value))
             .when(is_a("ssn"), ssn)
@@ -151,7 +159,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(is_a("phone"), phone)
             .when(is_a("iban"), F.when(iban_remainder(value) == 1, iban).otherwise(value))
             .when(is_a("card"), value)
-            .otherwise(F.concat(name, permute_characters(F.substring(value, F.length(name) + 1, F.length(value)), key, "secret"))))
+            .otherwise(secret))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
