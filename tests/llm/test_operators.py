@@ -214,3 +214,16 @@ def test_secrets_are_replaced_to_their_end(spark):
         part = new[len(before):len(new) - len(after)]
         assert not any(w in part for w in re.findall(r"\w{5,}", secret)) and part[-4:] != secret[-4:]
     assert got[0][6:40] == got[1][11:45] and got[7] == texts[7]
+
+
+def test_phone_numbers_are_replaced_whatever_their_groups(spark):
+    # made-up numbers
+    phones = ["+33 6 12 34 56 78", "01 23 45 67 89", "+49 170 1234567", "0170 1234567", "0170/1234567", "+44 (0)20 7946 0958", "+49 30 123 456 78",
+              "0612345678", "0033 6 12 34 56 78", "+1 (843) 555-4223", "+1 843 5554223", "(843) 555-4223", "+4917012345678", "030 123456", "+33 6 12 34 56 78 -"]
+    others = ["0.123456789012", "01.02.2003", "007 was 12 34", "1234567", "2024 2025 2026 2027", "+5 to 10", "000012345678", "01234567-1234-4abc-8def-0123456789ab", "01-02-2003"]
+    texts = [f"call {p}, or write" for p in phones + others]
+    got = [r["text"] for r in privacy.pseudonymise(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for text, new in zip(texts[:len(phones)], got):
+        assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text) and new[-14:-10] != text[-14:-10], text
+        assert new[5] == text[5] or text[5] not in "+0"
+    assert [new for new, text in zip(got[len(phones):], texts[len(phones):]) if new != text] == [got[len(phones) + 1]]  # the date

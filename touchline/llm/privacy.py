@@ -27,7 +27,10 @@ PATTERNS = {
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}[./][0-9]{2}[./][0-9]{4}(?![0-9])",
     "ssn": r"(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])|\+[0-9]{8,15}(?![0-9])",
+    # after + or a leading 0 come 8 to 15 digits in groups of any size; numbers with +1 or neither have a fixed form
+    "phone": (r"(?:\+(?!1[ .(-])|00?)[1-9](?:[ ()./-]{0,2}[0-9]){7,14}(?!\w|-\w)|"
+              r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])|"
+              r"\+[0-9]{8,15}(?![0-9])|\+1(?:[ ()./-]{0,2}[0-9]){10}(?![0-9])"),
 }
 # a value starts where a word does; one look at its first character rules most branches out
 ANY = (r"(?<!\w)(?:(?=[0-9+(])(?:" + "|".join(PATTERNS[k] for k in ("ip", "date", "ssn", "card", "phone"))
@@ -141,7 +144,7 @@ def pseudonym(value: Column, key: str) -> Column:
     land = F.substring(value, 1, 2)
     checked = lambda x: F.concat(land, F.lpad((98 - iban_remainder(F.concat(land, F.lit("00"), x))).cast("string"), 2, "0"), x)
     iban = _refill(value, _bind(bank, checked), letters=True)
-    code = F.length(_digits(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]{2}", 0)))
+    code = F.length(_digits(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(/-])|^\+[0-9]{2}|^00[0-9]{2}|^0", 0)))
     phone = _refill(value, F.concat(F.substring(digits, F.lit(1), code),
                                     permute_characters(F.substring(digits, code + 1, F.length(digits)), key, "phone")))
     name = F.regexp_extract(value, rf"^(?i:{_SECRET_NAMES})[ ]*[=:][ ]*[\"']?", 0)
