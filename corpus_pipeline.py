@@ -15,9 +15,8 @@ from touchline.llm.mixing import mix_sources, with_sizes
 from touchline.llm.scratch import Scratch
 from touchline.llm.sharding import assign_shards
 from touchline.llm.templates import find_leaks
-from touchline.llm.toxicity import fit_toxicity, score_toxicity
+from touchline.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
-TOXIC_FROM = 0.5
 SHARD_BYTES = 64 << 20
 MAX_BROADCAST_IDS = 4_000_000  # 64 MB on each executor
 

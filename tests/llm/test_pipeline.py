@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from touchline.llm import jobs, toxicity
 
 SCHEMA = "doc_id long, url string, source string, lang string, text string, id long, copies string, shard int"
 
@@ -60,3 +62,14 @@ def test_documents_without_a_unique_id_are_worked_on_singly(spark, tables):
     assert single in [order([rows[i], *rows[2:8], *rows[9:11], rows[12]]) for i in (0, 1)]
     clean = order(map(tuple, corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()))
     assert clean == order(r for r in rows if leak not in (r[1] or ""))
+
+
+def test_pipeline_drops_what_is_predicted_toxic(spark, tables, monkeypatch):
+    def score(docs, model, name="score"):
+        return docs.withColumn(name, F.col("doc_id") / 200)
+    for module in (corpus_pipeline, toxicity):
+        monkeypatch.setattr(module, "fit_toxicity", lambda docs, labels: None)
+        monkeypatch.setattr(module, "score_toxicity", score)
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id IS NOT NULL")
+    ids = lambda df: {r["doc_id"] for r in df.select("doc_id").collect()}
+    assert ids(corpus_pipeline.drop_toxic(spark, docs, tables)) == ids(jobs.toxicity_scores(spark, tables).where("predicted = 0"))

@@ -22,8 +22,8 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+def _predictions(scored: DataFrame, held_out: Column, least: float = 0.3) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels; the rest is held out."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(_fold(4) != 2))
-    return _predictions(toxicity.score_toxicity(docs, model), _fold(4) == 2)
+    return _predictions(toxicity.score_toxicity(docs, model), _fold(4) == 2, toxicity.TOXIC_FROM)
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from touchline.llm.scratch import Scratch
 from touchline.llm.text import Texts, mix, texts
 
 PREFIXES = (4, 5, 6)
+TOXIC_FROM = 0.3  # documents with this score or more count as toxic
 
 
 def text_features(run: Texts) -> tuple[np.ndarray, np.ndarray]:
