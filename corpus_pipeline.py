@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.llm.jaccard import similar_documents
 from touchline.llm.mixing import mix_sources, with_sizes
 from touchline.llm.scratch import Scratch
-from touchline.llm.sharding import assign_shards
+from touchline.llm.sharding import assign_shards, write_shards
 from touchline.llm.templates import find_leaks
 from touchline.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
@@ -91,8 +91,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``."""
+    """All stages over the documents in ``sf_dir``; the result is stored with one file per shard."""
     scratch, docs = Scratch(spark, "pipeline"), spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = scratch.table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    return write_shards(shard(spark, docs, sf_dir), f"{scratch.base}/shards")

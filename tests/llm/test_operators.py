@@ -151,6 +151,15 @@ def test_shards_fit_whatever_the_sizes(spark):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_each_shard_is_one_file(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "x" * 100) for i in range(400)] + [(None, None)], "k long, text string").repartition(7)
+    placed = sharding.assign_shards(rows, ["k"], F.octet_length("text"), 5000)
+    stored = sharding.write_shards(placed, str(tmp_path / "shards"))
+    files = stored.groupBy(F.input_file_name().alias("file")).agg(F.countDistinct("shard").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()
+    assert len(files) == placed.select("shard").distinct().count() > 8 and all(r["n"] == 1 and r["bytes"] <= 5000 for r in files)
+    assert sorted(stored.collect(), key=str) == sorted(placed.collect(), key=str)
+
+
 def test_recurring_lines_stay_in_their_first_document(spark):
     line = " ".join(words(11, 60))
     other = line.split()

@@ -76,3 +76,14 @@ def assign_shards(rows: DataFrame, key_cols: list[str], size: Column, max_bytes:
     page = F.floor(F.col("_bytes_cum") / F.lit(max(max_bytes - largest, 1)))
     paged = summed.withColumn(name, F.concat(F.substring(digits, 1, 62), F.lit("-"), page.cast("string")))
     return placed.where(F.col(name).isNotNull()).select(*rows.columns, name).union(paged.select(*rows.columns, name))
+
+
+def write_shards(rows: DataFrame, path: str, name: str = "shard") -> DataFrame:
+    """Write ``rows`` as Parquet with one folder and file per shard of ``name``, and read them back.
+
+    ``path`` must not exist yet. Other readers should be told that ``name`` is
+    text: ``010`` and ``10`` are different shards.
+    """
+    rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != name], name)
+    rows.repartition(name).write.option("maxRecordsPerFile", 0).partitionBy(name).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
