@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat, jaccard, lines, mixing, privacy, quality, sharding, templates, toxicity, vectors
+from touchline.llm import chat, jaccard, lines, mixing, privacy, quality, sharding, templates, toxicity, vectors, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,19 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
     """Documents with personal values replaced by pseudonyms; pass a secret ``key`` of your own."""
     return privacy.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per usable embedding and component: its whitened value, with how far the fit can be trusted.
+
+    ``explained`` is the component's share of the variance, ``identity_error``
+    how far the whitened vectors are from uncorrelated unit variance.
+    ``deviation`` is NULL where it doesn't fit a long.
+    """
+    table = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(table)
+    rows = whitening.whiten(table, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", F.get(shares, F.col("place")).alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
