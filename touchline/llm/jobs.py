@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat, jaccard, lines, mixing, privacy, quality, sharding, templates, toxicity, vectors, whitening
+from touchline.llm import alignment, chat, jaccard, lines, mixing, packing, privacy, quality, sharding, templates, toxicity, vectors, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +118,14 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", F.get(shares, F.col("place")).alias("explained"),
                        F.lit(model.identity_error).alias("identity_error"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), with_ids=False)
+    return packing.place_pieces(pieces).withColumnRenamed("id", "doc_id")
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two tokenizers' tokens of each document match, and how common each match is in the corpus."""
+    return alignment.link_statistics(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
