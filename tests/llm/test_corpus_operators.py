@@ -180,6 +180,39 @@ def test_short_lines_recur_as_they_are_and_longer_ones_with_other_names(spark):
         (texts[0], 0), ("\nPage 4\nThe mill was sold by the river", 2), ("yes", 1), ("", 1)]
 
 
+def test_every_dropped_line_leaves_one_of_its_template(spark):
+    # each document changes one more quarter of the line, so the last shares a quarter with the first
+    quarters = [[words(40 + 10 * i + j, 6) for j in range(4)] for i in range(2)]
+    chain = [" ".join(w for j in range(4) for w in quarters[j < changed][j]) for changed in range(4)]
+    rows = [(i, text, 1, "x", 2) for i, text in enumerate(chain)]
+    got = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string, _id int, key string, _marks int")).collect()
+    kept = [r["text"] for r in got if r["text"]]
+    alike = lambda a, b: sum(a.split()[6 * j:6 * j + 6] == b.split()[6 * j:6 * j + 6] for j in range(4)) >= 3
+    assert len(got) == 4 and 0 < len(kept) < 4 and all(any(alike(text, k) for k in kept) for text in chain)
+
+
+def test_documents_with_one_id_keep_their_own_lines(spark):
+    long = " ".join(words(70, 30_000))
+    rows = [(1, "a b c\nown one"), (1, "x y z\nown two"), (2, f"own one\n{long}\na b c"), (None, f"{long}\nx y z\nlast"), (None, None)]
+    got = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((str(r["text"]), r["n_recurring"], r["n_dropped"]) for r in got.collect()) == sorted(
+        [(rows[0][1], 2, 0), (rows[1][1], 1, 0), (long, 3, 2), ("last", 2, 2), ("None", 0, 0)])
+    assert lines.drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_match_brute_force(spark):
+    # lines of fewer than five words recur as they are: the first document with a line keeps it
+    rng = np.random.default_rng(8)
+    texts = ["\n".join(" ".join(words(int(s), 3, 9)) for s in rng.integers(0, 400, 12)) for _ in range(60)]
+    first, want = {}, []
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            first.setdefault(line, i)
+        want.append("\n".join(line for line in text.split("\n") if first[line] == i))
+    got = lines.drop_recurring_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == want
+
+
 def test_chat_round_trip_and_exact_mask(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")

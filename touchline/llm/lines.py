@@ -3,8 +3,9 @@
 Each line descends a tree of fixed depth: its word count, its two leading
 words, and a template. Words with digits are variable, and so is one quarter of
 the line at a time, so lines that differ in a name, a date or a short phrase
-meet in one template. Shorter lines may differ in one name, the shortest in
-nothing. A template seen in several documents stays in the first.
+fit one template. Shorter lines may differ in one name, the shortest in
+nothing. Each line ends in one leaf, its most frequent template, and a leaf
+with lines of several documents stays in the first.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.scratch import Scratch
+from touchline.llm.scratch import Scratch, few, free_names
 from touchline.llm.text import Texts, keys, mix, sequence_hashes, texts
 
 PARTS, LEADING, VARIABLE = 4, 2, keys(1, 53)[0]
@@ -85,40 +86,53 @@ def line_templates(run: Texts, min_words: int, min_wild: int) -> tuple[np.ndarra
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
                          min_wild: int = 12) -> DataFrame:
-    """``docs`` without lines whose template occurs in an earlier document, plus n_recurring and n_dropped.
-
-    Documents are ordered by id. ``n_recurring`` counts a document's lines that
-    other documents share, ``n_dropped`` those removed here because an earlier
-    one keeps them. Lines under ``min_words`` words recur only as they are, up to
-    case and spacing; longer ones may differ in numbers and in one name beside
-    ``min_words`` other words, lines of at least ``min_wild`` words in one
-    quarter. Blank lines and NULL texts stay. A document without an id counts by a hash of its text; rows that repeat an id
-    count as one document. All other columns are kept.
+    """``docs`` without lines that an earlier document keeps, plus n_recurring and n_dropped.
+
+    A line fits several templates and takes one as its leaf: the one with the
+    most lines. The document with the smallest id keeps its lines of a leaf, all
+    others lose theirs, so for every line removed a line of the same template
+    stays. ``n_recurring`` counts a document's lines whose leaf other documents
+    share, ``n_dropped`` those removed here. Lines under ``min_words`` words
+    recur only as they are, up to case and spacing; longer ones may differ in
+    numbers and in one name beside ``min_words`` other words, lines of at least
+    ``min_wild`` words in one quarter.
+
+    Blank lines and NULL texts stay. Documents are told apart by id and text,
+    those without an id come last, and rows that agree in both count as one.
+    Existing columns of the two names are replaced, all others kept.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     docs = docs.drop("n_recurring", "n_dropped")
-    key = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
+    key, place = F.xxhash64(id_col, text_col), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch.column(1)):
+            for part in texts(batch.column(2)):
                 owner, line, bounds, views = line_templates(part, min_words, min_wild)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(views.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + part.first)), pa.array(line.astype(np.int32)),
-                                                  lists], ["id", "line", "templates"])
-
-    lines = scratch.table(docs.select(key.alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, line int, templates array<long>"), "templates")
-    seen = lines.select("id", "line", F.explode(F.array_distinct("templates")).alias("template"))
-    shared = (seen.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-              .select("template", "first"))
-    marked = (seen.join(shared, "template").groupBy("id", "line").agg(F.min("first").alias("first"))
-              .groupBy("id").agg(F.count("*").alias("n_recurring"),
-                                 F.collect_set(F.when(F.col("first") < F.col("id"), F.col("line"))).alias("_dropped")))
-    marked = scratch.table(marked.withColumnRenamed("id", "_id"), "marked")
-    joined = docs.join(marked, key == marked["_id"], "left")
-    kept = F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("_dropped", i))
-    cleaned = F.when(F.size("_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))
+                rows = pa.array(owner + part.first)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line.astype(np.int32)),
+                                                  lists], ["place", "key", "line", "templates"])
+
+    lines = scratch.table(docs.select(place.alias("place"), key.alias("key"), F.col(text_col).alias("text")).mapInArrow(
+        run, "place long, key long, line int, templates array<long>"), "templates")
+    seen = lines.select("place", "key", "line", F.explode(F.array_distinct("templates")).alias("template"))
+    shared = scratch.table(seen.groupBy("template").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+                           .where("low < high").select("template", "n"), "shared")
+    leaves = scratch.table(seen.join(few(shared), "template").groupBy("place", "key", "line").agg(
+        F.max(F.struct("n", "template")).alias("leaf")).select("place", "key", "line", "leaf.template"), "leaves")
+    first = scratch.table(leaves.groupBy("template").agg(F.min(F.struct("place", "key")).alias("first"), F.min("key").alias("low"),
+                                                         F.max("key").alias("high")).where("low < high").select("template", "first.key"), "first")
+    keeper = few(first.select("template", F.col("key").alias("keeper")))
+    marks = scratch.table(leaves.join(keeper, "template").groupBy("key").agg(
+        F.countDistinct("line").alias("recurring"), F.collect_set(F.when(F.col("key") != F.col("keeper"), F.col("line"))).alias("dropped")), "marks")
+
+    # the marks are small; while they are few the texts stay where they are
+    key_name, marks_name = free_names(docs, "key", "marks")
+    marks = few(marks.select(F.col("key").alias(key_name), F.struct("recurring", "dropped").alias(marks_name)))
+    joined, dropped = docs.join(marks, key == F.col(key_name), "left"), F.col(f"{marks_name}.dropped")
+    kept = F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains(dropped, i))
+    cleaned = F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))
     return joined.select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-                         F.coalesce("n_recurring", F.lit(0)).alias("n_recurring"),
-                         F.greatest(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+                         F.coalesce(f"{marks_name}.recurring", F.lit(0)).alias("n_recurring"),
+                         F.greatest(F.size(dropped), F.lit(0)).cast("long").alias("n_dropped"))

@@ -3,9 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.session import fresh_path
 
+MAX_BROADCAST_ROWS = 4_000_000  # 64 MB of two numbers each on each executor
+
+
+def few(rows: DataFrame) -> DataFrame:
+    """``rows`` (a written table of short rows) to broadcast, so that what is joined with it stays in place; as it is beyond the bound."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores in front as none of the columns of ``df`` begins with."""
+    taken, mark = [c.lower() for c in df.columns], "_"
+    while any(c.startswith(mark) for c in taken):
+        mark += "_"
+    return [mark + name for name in names]
+
 
 class Scratch:
     """Writes intermediate results as Parquet below ``spark.checkpoint.dir``.

@@ -1,20 +1,21 @@
 """Words and word shingles of whole texts, computed on Arrow buffers.
 
 A word is a run of bytes other than space and the control characters 9 to 13;
-A-Z count as a-z where words are compared. Texts are handled in runs of a few
-megabytes, so memory depends on the longest text and not on the batch.
+A-Z count as a-z where words are compared. Texts are handled in short
+runs, so memory depends on the longest text and not on the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18  # work arrays take some fifty times as much
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -53,12 +54,21 @@ def _powers(base: int, n: int, _known: dict = {}) -> np.ndarray:
     return have[:n]
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Weighted sums up to each place, from which every stretch of ``values`` can be hashed."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch from ``starts`` to ``ends``, the same wherever it stands."""
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
 def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run ``values[start:end]``, wherever it stands."""
-    n = len(values)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, n), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
+    return stretch_hashes(running_sums(values), starts, ends)
 
 
 @dataclass
@@ -72,6 +82,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    @cached_property
+    def sums(self) -> np.ndarray:
+        return running_sums(_BYTE_KEYS[LOWER[self.data]])
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of every word, and where each text's words begin."""
         inside = np.zeros(len(self.data) + 2, bool)
@@ -86,7 +100,7 @@ class Texts:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span, A-Z read as a-z."""
-        return sequence_hashes(_BYTE_KEYS[LOWER[self.data]], starts, ends)
+        return stretch_hashes(self.sums, starts, ends)
 
 
 def texts(column: pa.Array) -> Iterator[Texts]:

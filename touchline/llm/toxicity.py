@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.blocks import list_values
 from touchline.llm.scratch import Scratch
 from touchline.llm.text import Texts, mix, texts
+from touchline.operators.splits import sample_exact
 
 PREFIXES = (4, 5, 6)
 TOXIC_FROM = 0.3  # documents with this score or more count as toxic
@@ -91,14 +93,14 @@ def _features_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_positive: int = 4000, max_unlabelled: int = 8000,
-                 max_features: int = 4096, min_texts: int = 3) -> ToxicityModel:
+                 label_col: str = "toxic", max_positive: int = 4000, max_unlabelled: int = 8000, min_texts: int = 3) -> ToxicityModel:
     """Fit on at most ``max_positive`` toxic and ``max_unlabelled`` unlabelled rows of ``labels``.
 
     Both samples are taken in the order of a hash of the id, so that reruns
     agree. The class prior is the share of toxic rows among all of ``labels``.
-    Features must occur in ``min_texts`` toxic texts and clearly more often there
-    than elsewhere; those with the highest lift are kept. Without a toxic row the model scores near 0.
+    Features are all words and beginnings that occur in ``min_texts`` toxic texts
+    and clearly more often there than elsewhere. Without a toxic row the model
+    scores near 0.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     toxic = F.coalesce((F.col(label_col) == 1).cast("int"), F.lit(0))
@@ -106,9 +108,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = scratch.table(known, "labels")
     total, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     prior = (n_toxic + 0.5) / (total + 1)
-    order = [F.xxhash64("id"), F.col("id")]
-    chosen = (known.where("toxic = 1").orderBy(*order).limit(max_positive).select("id", F.lit(1).alias("p"), F.lit(0).alias("u"))
-              .union(known.orderBy(*order).limit(max_unlabelled).select("id", F.lit(0), F.lit(1)))
+    chosen = (sample_exact(known.where("toxic = 1"), ["id"], max_positive).select("id", F.lit(1).alias("p"), F.lit(0).alias("u"))
+              .union(sample_exact(known, ["id"], max_unlabelled).select("id", F.lit(0), F.lit(1)))
               .groupBy("id").agg(F.max("p").alias("positive"), F.max("u").alias("unlabelled")))
     # at most max_positive + max_unlabelled rows of three numbers are broadcast
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
@@ -117,12 +118,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     in_toxic = (F.col("p") - F.sqrt("p")) / max(min(n_toxic, max_positive), 1)
     lift = in_toxic / ((F.col("u") + 1) / max(min(total, max_unlabelled), 1))
     best = (rows.select("positive", "unlabelled", F.explode("features").alias("feature")).groupBy("feature")
-            .agg(F.sum("positive").alias("p"), F.sum("unlabelled").alias("u")).where((F.col("p") >= min_texts) & (lift >= 2))
-            .orderBy(lift.desc(), F.col("p").desc(), "feature").limit(max_features).select("feature"))
-    features = np.sort(np.array([r[0] for r in best.collect()], np.int64).view(np.uint64))
-    held = F.array(*[F.lit(int(x)) for x in features.view(np.int64).tolist()]) if len(features) else F.array().cast("array<long>")
-    taught = rows.select("positive", "unlabelled", F.array_intersect("features", held).alias("features")).collect()
-    found = [np.searchsorted(features, np.array(r["features"], np.int64).view(np.uint64)) for r in taught]
+            .agg(F.sum("positive").alias("p"), F.sum("unlabelled").alias("u")).where((F.col("p") >= min_texts) & (lift >= 2)).select("feature"))
+    features = np.sort(best.toPandas()["feature"].to_numpy(np.int64).view(np.uint64))  # no more than the toxic sample's words
+    held = docs.sparkSession.sparkContext.broadcast(features)
+
+    def known_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, bounds = list_values(pa.Table.from_batches([batch]), "features")
+            at = np.searchsorted(held.value, values.view(np.uint64))
+            good = np.append(held.value, np.uint64(0))[at] == values.view(np.uint64)
+            bounds = np.concatenate([[0], np.cumsum(good & (at < len(held.value)))])[bounds]
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(at[good & (at < len(held.value))]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["positive", "unlabelled", "features"])
+
+    taught = rows.mapInArrow(known_features, rows.schema).collect()
+    found = [np.array(r["features"], np.int64) for r in taught]
     weights, bias = fit_nnpu(found, np.array([r["positive"] for r in taught], float),
                              np.array([r["unlabelled"] for r in taught], float), len(features), prior)
     return ToxicityModel(features, weights, bias)
