@@ -142,6 +142,24 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_pairs_are_settled_whole_and_fairly():
+    rng = np.random.default_rng(4)
+    words_of, chance = np.array([3.0, 5.0, 2.0, 8.0, 1.0]), np.array([0.5, 0.25, 1.0, 0.7, 0.1])
+    taken = np.zeros(5)
+    for _ in range(4000):
+        got, held = mixing.settle(words_of, chance, rng.random(5))
+        assert abs((got - chance) @ words_of) < 1e-6 and all(x in (0, 1) for i, x in enumerate(got) if i != held)
+        taken += got
+    assert np.abs(taken / 4000 - chance).max() < 0.04
+
+
+def test_mix_and_shards_keep_columns_with_any_name(spark):
+    names = ["doc_id", "source", "size", "n_rows", "_source", "row", "words", "order", "hash", "_hash", "bytes", "_bytes", "target"]
+    rows = spark.createDataFrame([(i, i % 2, 5, *[i * 7] * 10) for i in range(40)], ", ".join(f"{n} long" for n in names))
+    for got in (mixing.mix_sources(rows), sharding.assign_shards(rows, ["doc_id"], F.col("size"), 20)):
+        assert got.columns[:12] == names[:12] and all(set(r[3:12]) == {r["doc_id"] * 7} for r in got.collect()) and got.count() == 40
+
+
 def test_shards_fit_whatever_the_sizes(spark):
     rows = [(i % 900, 100) for i in range(3000)] + [(7, 100)] * 400 + [(5000, 99999), (5001, None)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "k long, b int"), ["k"], F.col("b"), 5000).toPandas()

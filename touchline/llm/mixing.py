@@ -92,11 +92,11 @@ def _settle_blocks(level: int, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_blocks(batches):
             names = block.column_names
-            draws = (mix(np.asarray(block.column("_order")).view(np.uint64) + salt) >> np.uint64(11)) / float(1 << 53)
-            chance, held = settle(np.asarray(block.column("_words")), np.asarray(block.column("_chance")), draws)
+            draws = (mix(np.asarray(block.column("order")).view(np.uint64) + salt) >> np.uint64(11)) / float(1 << 53)
+            chance, held = settle(np.asarray(block.column("words")), np.asarray(block.column("chance")), draws)
             if last and held is not None:
                 chance[held], held = float(mix(np.array([int(draws[held] * (1 << 53))]))[0] / float(1 << 64) < chance[held]), None
-            block = block.set_column(names.index("_chance"), "_chance", pa.array(chance))
+            block = block.set_column(names.index("chance"), "chance", pa.array(chance))
             yield from block.to_batches()
     return run
 
@@ -115,26 +115,27 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
     docs = docs.drop("source_size", "target", "copies")
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
     targets = scratch.table(source_targets(docs.select(F.col(source_col).alias("source"), size.alias("size")), weights, most),
-                            "targets").withColumnRenamed("source", "_source")
+                            "targets").withColumnRenamed("source", "of")
     biggest = targets.agg(F.max("n_rows")).first()[0] or 1
     levels = 1 + max(0, math.ceil(math.log(max(biggest / BLOCK_ROWS, 1), BLOCK_ROWS)))
-    expected = F.when(size > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    order = F.xxhash64(F.col(order_col), size)
-    block = F.pmod(F.xxhash64("_order"), F.ceil(F.col("n_rows") / BLOCK_ROWS))
-    rows = docs.join(targets, docs[source_col].eqNullSafe(targets["_source"])).select(
-        docs["*"], "source_size", "target", F.floor(expected).cast("int").alias("copies"), size.cast("double").alias("_words"),
-        (expected - F.floor(expected)).alias("_chance"), order.alias("_order"), block.alias("_block"))
-    settled, open_rows = [], rows
+    # the caller's columns travel as one, so that none can clash with those used here
+    sized = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), size.cast("double").alias("words"),
+                        F.xxhash64(order_col, size).alias("order"))
+    expected = F.when(F.col("words") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    open_rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "source", "source_size", "target", F.floor(expected).cast("int").alias("copies"), "words",
+        (expected - F.floor(expected)).alias("chance"), "order", F.pmod("order", F.ceil(F.col("n_rows") / BLOCK_ROWS)).alias("block"))
+    settled = []
     for level in range(levels + 1):
         last = level == levels
-        group = F.xxhash64(F.col(source_col), F.lit(level), F.floor(F.col("_block") / float(BLOCK_ROWS) ** level))
-        dealt = open_rows.select(group.alias("_group"), *open_rows.columns)
-        done = scratch.table(dealt.repartition("_group").sortWithinPartitions("_group", "_order").mapInArrow(
-            _settle_blocks(level, last), dealt.schema).drop("_group"), f"level-{level}")
-        whole = (F.col("_chance") <= 0) | (F.col("_chance") >= 1)
+        group = F.xxhash64("source", F.lit(level), F.floor(F.col("block") / float(BLOCK_ROWS) ** level))
+        dealt = open_rows.select(group.alias("group"), *open_rows.columns)
+        done = scratch.table(dealt.repartition("group").sortWithinPartitions("group", "order").mapInArrow(
+            _settle_blocks(level, last), dealt.schema).drop("group"), f"level-{level}")
+        whole = (F.col("chance") <= 0) | (F.col("chance") >= 1)
         settled.append(done.where(whole))
         open_rows = done.where(~whole)
     out = settled[0]
     for more in settled[1:]:
         out = out.union(more)
-    return out.withColumn("copies", (F.col("copies") + F.col("_chance")).cast("int")).drop("_words", "_chance", "_order", "_block")
+    return out.select("row.*", "source_size", "target", (F.col("copies") + F.col("chance")).cast("int").alias("copies"))

@@ -21,7 +21,7 @@ SPARE_BITS = 6
 
 def _prefix(bits: int | Column) -> Column:
     """The first ``bits`` bits of the hash as a number."""
-    return F.expr("0L") if isinstance(bits, int) and bits == 0 else F.shiftrightunsigned("_hash", 64 - bits)
+    return F.expr("0L") if isinstance(bits, int) and bits == 0 else F.shiftrightunsigned("hash", 64 - bits)
 
 
 def _leaves(cells: DataFrame, start: int, stop: int, max_bytes: int) -> DataFrame:
@@ -45,14 +45,15 @@ def assign_shards(rows: DataFrame, key_cols: list[str], size: Column, max_bytes:
     """
     scratch = Scratch(rows.sparkSession, "shards")
     rows = rows.drop(name)
-    hashed = rows.withColumn("_hash", F.xxhash64(*key_cols)).withColumn("_bytes", F.coalesce(size, F.lit(0)).cast("long"))
-    narrow = scratch.table(hashed.select("_hash", "_bytes"), "hashes")
-    total = narrow.agg(F.sum("_bytes")).first()[0] or 0
+    # the caller's columns travel as one, so that none can clash with those used here
+    hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(*key_cols).alias("hash"), F.coalesce(size, F.lit(0)).cast("long").alias("bytes"))
+    narrow = scratch.table(hashed.select("hash", "bytes"), "hashes")
+    total = narrow.agg(F.sum("bytes")).first()[0] or 0
     start, rest, found = 0, narrow, []
     stop = min(62, max(0, math.ceil(math.log2(max(total / max_bytes, 1)))) + SPARE_BITS)
     while True:
         cells = scratch.table(rest.groupBy(_prefix(stop).alias("cell")).agg(
-            F.sum("_bytes").alias("bytes"), F.count("*").alias("rows")), f"cells-{stop}")
+            F.sum("bytes").alias("bytes"), F.count("*").alias("rows")), f"cells-{stop}")
         leaves = scratch.table(_leaves(cells, start, stop, max_bytes), f"leaves-{stop}")
         found.append((stop, leaves))
         full = cells.join(leaves, "cell", "left_anti").select("cell")
@@ -62,20 +63,21 @@ def assign_shards(rows: DataFrame, key_cols: list[str], size: Column, max_bytes:
         start, stop = stop + 1, min(62, stop + SPARE_BITS)
     placed = hashed
     for bits, leaves in found:
-        placed = placed.join(leaves.select(F.col("cell").alias(f"_cell_{bits}"), F.col("depth").alias(f"_depth_{bits}")),
-                             _prefix(bits) == F.col(f"_cell_{bits}"), "left").drop(f"_cell_{bits}")
-    depth = F.coalesce(*[F.col(f"_depth_{bits}") for bits, _ in found])
-    digits = F.lpad(F.bin("_hash"), 64, "0")
+        placed = placed.join(leaves.select(F.col("cell").alias(f"cell_{bits}"), F.col("depth").alias(f"depth_{bits}")),
+                             _prefix(bits) == F.col(f"cell_{bits}"), "left").drop(f"cell_{bits}")
+    depth = F.coalesce(*[F.col(f"depth_{bits}") for bits, _ in found])
+    digits = F.lpad(F.bin("hash"), 64, "0")
     shard = F.when(depth == 0, F.lit("*")).otherwise(F.substring(digits, F.lit(1), depth))
-    placed = placed.select("*", shard.alias(name))
+    placed = placed.select("row", "hash", "bytes", shard.alias("shard"))
+    result = lambda found: found.select("row.*", F.col("shard").alias(name))
     if full.isEmpty():
-        return placed.select(*rows.columns, name)
-    stuck = placed.where(F.col(name).isNull()).select(*rows.columns, "_hash", "_bytes")
-    largest = stuck.agg(F.max("_bytes")).first()[0]
-    summed = prefix_sums(stuck.withColumn("_tie", F.monotonically_increasing_id()), ["_hash"], ["_tie"], ["_bytes"])
-    page = F.floor(F.col("_bytes_cum") / F.lit(max(max_bytes - largest, 1)))
-    paged = summed.withColumn(name, F.concat(F.substring(digits, 1, 62), F.lit("-"), page.cast("string")))
-    return placed.where(F.col(name).isNotNull()).select(*rows.columns, name).union(paged.select(*rows.columns, name))
+        return result(placed)
+    stuck = placed.where(F.col("shard").isNull()).drop("shard")
+    largest = stuck.agg(F.max("bytes")).first()[0]
+    summed = prefix_sums(stuck.withColumn("tie", F.monotonically_increasing_id()), ["hash"], ["tie"], ["bytes"])
+    page = F.floor(F.col("bytes_cum") / F.lit(max(max_bytes - largest, 1)))
+    paged = summed.withColumn("shard", F.concat(F.substring(digits, 1, 62), F.lit("-"), page.cast("string")))
+    return result(placed.where(F.col("shard").isNotNull())).union(result(paged))
 
 
 def write_shards(rows: DataFrame, path: str, name: str = "shard") -> DataFrame:
@@ -85,5 +87,6 @@ def write_shards(rows: DataFrame, path: str, name: str = "shard") -> DataFrame:
     text: ``010`` and ``10`` are different shards.
     """
     rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != name], name)
-    rows.repartition(name).write.option("maxRecordsPerFile", 0).partitionBy(name).parquet(path)
+    n = max(rows.select(name).distinct().count(), 1)  # a task for each shard
+    rows.repartition(n, name).write.option("maxRecordsPerFile", 0).partitionBy(name).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
