@@ -12,18 +12,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.jaccard import similar_documents
 from touchline.llm.mixing import mix_sources, with_sizes
-from touchline.llm.scratch import Scratch
+from touchline.llm.scratch import Scratch, few
 from touchline.llm.sharding import assign_shards, write_shards
 from touchline.llm.templates import find_leaks
 from touchline.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 SHARD_BYTES = 64 << 20
-MAX_BROADCAST_IDS = 4_000_000  # 64 MB on each executor
-
-
-def few(ids: DataFrame) -> DataFrame:
-    """``ids`` (a written table) to broadcast, so that the texts joined with it need no shuffle; as it is beyond the bound."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
