@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import fresh_path
 
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20  # whole texts can be long
 MAX_BROADCAST_ROWS = 4_000_000  # 64 MB of two numbers each on each executor
 
 
@@ -29,10 +30,15 @@ class Scratch:
     A written table cuts the lineage, survives a lost executor and tells Spark
     its size, so later joins are planned by what is really there. Each run has
     a folder of its own; ``drop`` removes tables this object wrote itself.
+
+    The session hands rows to Python in short batches from then on, so that the
+    memory of a task depends on the longest text and not on 10,000 of them.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.base, self.made = spark, fresh_path(spark, "llm", name), {}
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.base}/{len(self.made)}-{name}"
