@@ -13,7 +13,9 @@ from touchline.sources import export
 
 def test_store_follows_a_changed_input(spark, odd_dir, tmp_path):
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
-    shutil.copytree(odd_dir, data)
+    os.mkdir(data)
+    for name in os.listdir(odd_dir):
+        shutil.copyfile(f"{odd_dir}/{name}", f"{data}/{name}")
     for where in (None, out):
         before = store_jobs.read_match_data(spark, data, out_dir=where).count()
         fewer = spark.read.parquet(f"{odd_dir}/actions.parquet").where("action_id < 5").toPandas()
@@ -22,7 +24,7 @@ def test_store_follows_a_changed_input(spark, odd_dir, tmp_path):
         after = store_jobs.read_match_data(spark, data, out_dir=where).count()
         assert 0 < after < before
         os.remove(f"{data}/actions.parquet")
-        shutil.copy(f"{odd_dir}/actions.parquet", f"{data}/actions.parquet")
+        shutil.copyfile(f"{odd_dir}/actions.parquet", f"{data}/actions.parquet")
         assert store_jobs.read_match_data(spark, data, out_dir=where).count() == before
 
 
@@ -42,6 +44,6 @@ def test_training_partitions_grow_with_the_rows(spark):
 def test_csv_doubles_inner_quotes(spark, tmp_path):
     value = 'the "hot", club'
     export.export_csv(spark.createDataFrame([(value,)], "name string"), str(tmp_path / "csv"))
-    part = next(p for p in (tmp_path / "csv").iterdir() if p.name.startswith("part-"))
-    assert part.read_text().splitlines()[1] == '"the ""hot"", club"'
+    found = [line for p in (tmp_path / "csv").iterdir() if p.name.startswith("part-") for line in p.read_text().splitlines()]
+    assert '"the ""hot"", club"' in found
     assert export.read_csv_as_text(spark, str(tmp_path / "csv"), ["name"]).first()["name"] == value

@@ -445,3 +445,53 @@ def similar_actions(report_with_geometry: DataFrame, p_range=(0.45, 0.55), lengt
                       F.coalesce(F.col("result_id") == 1, F.lit(False)).alias("is_success"),
                       F.bround("p_success", 4).alias("p_success"),
                       F.bround("vaep_adjusted", 4).alias("vaep_adjusted"))
+
+
+def season_games(actions: DataFrame, games: DataFrame, competitions: DataFrame, competition_name: str | None = None,
+                 season_name: str | None = None, venue: str | None = None) -> DataFrame:
+    """Games with actions and the names of their competition and season, sliced by exact name.
+
+    Values depend on whole games only, so actions can be restricted to these
+    games before they are valued. A competition without actions is an error.
+    """
+    names = competitions.select("competition_id", "season_id", "competition_name", "season_name").dropDuplicates(["competition_id", "season_id"])
+    found = (games.select("game_id", "competition_id", "season_id", "venue").dropDuplicates(["game_id"])
+             .join(names, ["competition_id", "season_id"], "left").join(actions.select("game_id").distinct(), "game_id", "left_semi"))
+    if competition_name is not None:
+        found = found.where(F.col("competition_name") == competition_name)
+        if found.isEmpty():
+            raise ValueError(f"no actions in a competition named {competition_name!r}")
+    for column, wanted in (("season_name", season_name), ("venue", venue)):
+        found = found if wanted is None else found.where(F.col(column) == wanted)
+    return found.drop("venue")
+
+
+def player_season_report(report: DataFrame, chosen: DataFrame, games: DataFrame, player_games: DataFrame, teams: DataFrame,
+                         players: DataFrame, team_name: str | None = None, type_name: str | None = None,
+                         player_ids: Sequence[int] | None = None) -> DataFrame:
+    """Passes, crosses, dribbles and shots per competition, season, club, player and type.
+
+    ``report`` is the action report, ``chosen`` the games of ``season_games``;
+    the further slices keep matching actions. Minutes are the player's for that
+    club in the whole competition-season, whatever the slices.
+    """
+    kind = F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_TYPES.items() for x in pair]), F.col("type_id"))
+    rows = report.drop("competition_id").where(F.col("player_id").isNotNull() & F.col("type_id").isin(list(REPORT_TYPES)))
+    if type_name is not None:
+        rows = rows.where(F.col("type_id").isin([i for i, name in REPORT_TYPES.items() if name == type_name]))
+    if player_ids is not None:
+        rows = rows.where(F.col("player_id").isin(list(player_ids)))
+    if team_name is not None:
+        rows = rows.join(teams.where(F.col("team_name") == team_name).select("team_id"), "team_id", "left_semi")
+    keys = ["competition_id", "season_id", "team_id", "player_id"]
+    sums = [F.sum(c).alias(f"{c}_sum") for c in ("vaep", "vaep_adjusted", "vaep_offensive", "vaep_defensive")]
+    stats = rows.join(chosen, "game_id").groupBy(*keys, kind.alias("type_name")).agg(
+        F.first("competition_name").alias("competition_name"), F.first("season_name").alias("season_name"), F.count("*").alias("n_actions"),
+        F.coalesce(F.sum("xg"), F.lit(0.0)).alias("xg_sum"), F.avg("p_success").alias("p_success_mean"), *sums)
+    minutes = (player_games.dropDuplicates(["game_id", "player_id"]).join(
+        games.select("game_id", "competition_id", "season_id").dropDuplicates(["game_id"]), "game_id")
+        .groupBy(*keys).agg(F.sum("minutes_played").cast("long").alias("minutes")))
+    return (stats.join(minutes, keys, "left").join(teams.select("team_id", "team_name").dropDuplicates(["team_id"]), "team_id", "left")
+            .join(players.select("player_id", "player_name").dropDuplicates(["player_id"]), "player_id", "left")
+            .select(*keys, "type_name", "competition_name", "season_name", "team_name", "player_name", "n_actions", "xg_sum", "p_success_mean",
+                    "vaep_sum", "vaep_adjusted_sum", "vaep_offensive_sum", "vaep_defensive_sum", "minutes"))

@@ -13,6 +13,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
@@ -63,6 +64,12 @@ def _write_metrics(pred: DataFrame, p: str, y: str, path: str, model_name: str)
     return out
 
 
+def record_metrics(pred: DataFrame, path: str, model_name: str) -> None:
+    """Write the metrics of one scored table of the success model, in place of earlier ones."""
+    _start_metrics(pred.sparkSession, path)
+    _write_metrics(pred, "p_success", success.LABEL, path, model_name)
+
+
 def _baseline_metrics(test: DataFrame, train_rate: float, path: str) -> None:
     """Constant predictors on the scored rows: the training rate, most frequent, uniform."""
     y = test.select(F.col(success.LABEL).alias("y"))
@@ -107,6 +114,46 @@ def success_model_job(spark: SparkSession, data_dir: str, params: Mapping[str, f
     return pred
 
 
+def success_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed success per tenth of probability, for each action type and for all (type NULL)."""
+    types = T.read_actions(spark, data_dir, by_game=False).select(*KEYS, "type_id")
+    band = F.least(F.floor(F.col("p_success") * 10) + 1, F.lit(10)).cast("int")
+    rows = success_model_job(spark, data_dir).join(types, KEYS).select(
+        F.explode(F.array("type_id", F.lit(None).cast("int"))).alias("type_id"), band.alias("band"), "p_success", success.LABEL)
+    return rows.groupBy("type_id", "band").agg(
+        F.count("*").alias("n"), F.avg("p_success").alias("p_success_mean"), F.avg(success.LABEL).alias("success_rate")).withColumn(
+        "gap", F.col("p_success_mean") - F.col("success_rate"))
+
+
+def success_model_next_season(spark: SparkSession, data_dir: str, parallelism: int = 2) -> DataFrame:
+    """For each season but the first, a success model fitted on all seasons before it and scored on that season.
+
+    Seasons are ordered by name. Category codes, trees and the baseline (the
+    success rate) come from earlier seasons only.
+    """
+    checkpoint_root(spark)
+    names = T.read_competitions(spark, data_dir).select("competition_id", "season_id", "season_name")
+    season = T.read_games(spark, data_dir).dropDuplicates(["game_id"]).join(names, ["competition_id", "season_id"]).select("game_id", "season_name")
+    frame = feat.success_model_frame(T.read_actions(spark, data_dir, by_game=False)).join(season, "game_id").checkpoint()
+    counted = frame.groupBy("season_name").agg(F.count("*").alias("n"), F.sum(success.LABEL).alias("successes")).orderBy("season_name").collect()
+
+    def test(place: int) -> tuple:
+        before, name = counted[:place], counted[place]["season_name"]
+        n_train = sum(r["n"] for r in before)
+        rate = sum(r["successes"] for r in before) / n_train
+        model = success.success_pipeline().fit(training_frame(frame.where(F.col("season_name") < name)))
+        pred = success.score(model, frame.where(F.col("season_name") == name)).select(F.col("p_success").alias("p"), F.col(success.LABEL).alias("y"))
+        pred = pred.checkpoint()
+        found, auc = metrics.summary_metrics(pred).first(), metrics.roc_auc(pred).first()["roc_auc"]
+        base = pred.select(F.avg((F.lit(rate) - F.col("y")) ** 2)).first()[0]
+        return name, n_train, counted[place]["n"], found["brier"], found["log_loss"], auc, base
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(test, range(1, len(counted))))
+    return spark.createDataFrame(rows, "season_name string, n_train long, n_test long, brier double, log_loss double, roc_auc double, "
+                                       "brier_baseline double")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success model's features by descending importance (ties by name)."""
     train, _ = model_frames(spark, data_dir)

@@ -11,12 +11,16 @@ delivery again gives the same rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources import tables as T
 
+WHOLE = "_whole"  # marks a version that holds all games; readers of the rows skip the file
+MERGED_AFTER = 10
+
 DIMENSIONS = ("competitions", "games", "teams", "players", "player_games")
 
 
@@ -76,9 +80,22 @@ def write_game_store(actions: DataFrame, store_dir: str) -> None:
             .write.partitionBy("store_version").parquet(store_dir))
 
 
+def _versions(spark: SparkSession, store_dir: str) -> list[int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(store_dir)
+    names = [status.getPath().getName() for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith("store_version="))
+
+
+def _current_versions(spark: SparkSession, store_dir: str) -> list[int]:
+    """The last version that holds all games, and those after it."""
+    versions = _versions(spark, store_dir)
+    whole = [v for v in versions if path_exists(spark, f"{store_dir}/store_version={v}/{WHOLE}")]
+    return [v for v in versions if v >= max(whole, default=0)]
+
+
 def read_game_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The rows of each game from the latest version that holds it. Rows without a game id count as one game."""
-    rows = spark.read.parquet(store_dir)
+    rows = spark.read.parquet(store_dir).where(F.col("store_version") >= _current_versions(spark, store_dir)[0])
     latest = rows.groupBy(F.col("game_id").alias("_game")).agg(F.max("store_version").alias("_latest"))
     current = rows.join(latest, rows["game_id"].eqNullSafe(latest["_game"]) & (rows["store_version"] == latest["_latest"]))
     return current.drop("store_version", "_game", "_latest")
@@ -87,13 +104,24 @@ def read_game_store(spark: SparkSession, store_dir: str) -> DataFrame:
 def publish_version(spark: SparkSession, store_dir: str, staged: str) -> None:
     """Make the complete folder ``staged`` the next version of the store by one rename."""
     path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(store_dir).getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(path(store_dir))]
-    version = 1 + max(int(name.split("=")[1]) for name in names if name.startswith("store_version="))
-    if not fs.rename(path(staged), path(f"{store_dir}/store_version={version}")):
+    version = 1 + _versions(spark, store_dir)[-1]
+    if not path(store_dir).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(staged), path(f"{store_dir}/store_version={version}")):
         raise OSError(f"could not publish {staged} as version {version} of {store_dir}")
 
 
+def merge_versions(spark: SparkSession, store_dir: str) -> None:
+    """Write all current rows as one version, so that later reads skip every version before it.
+
+    The rows stay the same for readers before, during and after the merge. The
+    skipped versions stay on disk; whoever owns the store may delete them.
+    """
+    staged = f"{store_dir}/_staged-{uuid.uuid4().hex}"
+    read_game_store(spark, store_dir).repartitionByRange("game_id").sortWithinPartitions("game_id", "action_id").write.parquet(staged)
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{staged}/{WHOLE}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+    publish_version(spark, store_dir, staged)
+
+
 def replace_games(spark: SparkSession, store_dir: str, delivery: DataFrame) -> None:
     """Replace every game present in ``delivery`` by the delivery's rows.
 
@@ -102,11 +130,22 @@ def replace_games(spark: SparkSession, store_dir: str, delivery: DataFrame) -> N
     all new, and a run stopped at any point can simply be repeated. This needs
     a file system that renames folders in one step, and one writer at a time.
 
-    Replaced rows stay on disk. To merge many versions, write
-    ``read_game_store`` to a new store.
+    Replaced rows stay on disk. Every ``MERGED_AFTER`` versions the store is
+    merged, so that reads don't slow down with the number of corrections.
     """
     fields = [f for f in spark.read.parquet(store_dir).schema.fields if f.name != "store_version"]
     staged = f"{store_dir}/_staged-{uuid.uuid4().hex}"
     (delivery.select(*[F.col(f.name).cast(f.dataType) for f in fields])
              .repartitionByRange("game_id").sortWithinPartitions("game_id", "action_id").write.parquet(staged))
     publish_version(spark, store_dir, staged)
+    if len(_current_versions(spark, store_dir)) > MERGED_AFTER:
+        merge_versions(spark, store_dir)
+
+
+def revalue_games(spark: SparkSession, store_dir: str, delivery: DataFrame, value: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring a store of action values up to date after a corrected delivery of whole games.
+
+    Only the delivered actions are valued, by ``value``; their games' stored
+    values are replaced as in ``replace_games``, all other games keep theirs.
+    """
+    replace_games(spark, store_dir, value(delivery))
