@@ -5,7 +5,8 @@ logit(p) = intercept + sum of one shape function per feature + a few pair terms.
 Each numeric feature is cut into at most ``max_bins`` quantile bins, each
 category gets its own bin, and a shape function is one weight per bin. Pair
 terms are weights per cell of a coarse grid of two features. Weights are
-fitted jointly by L2-regularised logistic regression on one-hot bins; pairs
+fitted jointly by L2-regularised logistic regression on one-hot bins, by
+Newton's method; pairs
 are chosen after a main-effects fit by how much residual each pair's cells
 explain (the sum over cells of residual_sum^2 / cell_count). Finally every
 term is centred to mean 0 over the training rows (the intercept absorbs the
@@ -19,13 +20,13 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (Bucketizer, OneHotEncoder, QuantileDiscretizer, StringIndexer,
-                                StringIndexerModel, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,11 @@ def _bin(f: str) -> str:
     return f"_bin_{f}"
 
 
+def _doubles(values: Sequence[float]) -> Column:
+    """An array literal, parsed at once: a call for each of many values takes longer than the query."""
+    return F.expr(f"array({', '.join(f'{float(v)!r}D' for v in values)})")
+
+
 def pair_name(a: str, b: str) -> str:
     return f"{a} x {b}"
 
@@ -74,13 +80,13 @@ class AdditiveModel:
                 [self.labels[f] for f in self.categorical], inputCols=self.categorical,
                 outputCols=[_bin(f) + "_d" for f in self.categorical], handleInvalid="keep")
             out = idx.transform(out)
-            for f in self.categorical:
-                out = out.withColumn(_bin(f), F.col(_bin(f) + "_d").cast("int")).drop(_bin(f) + "_d")
+            for f in self.categorical:  # an unseen name gets the code after the longest list of names
+                code = F.least(F.col(_bin(f) + "_d"), F.lit(len(self.labels[f])))
+                out = out.withColumn(_bin(f), code.cast("int")).drop(_bin(f) + "_d")
         return out
 
     def coarse(self, f: str) -> Column:
-        n = self.n_bins[f]
-        return F.least(F.floor(F.col(_bin(f)) * self.pair_bins / n), F.lit(self.pair_bins - 1)).cast("int")
+        return F.expr(f"cast(least(floor(`{_bin(f)}` * {self.pair_bins} / {self.n_bins[f]}), {self.pair_bins - 1}) as int)")
 
     def cell(self, a: str, b: str) -> Column:
         return self.coarse(a) * self.pair_bins + self.coarse(b)
@@ -97,9 +103,8 @@ class AdditiveModel:
         cols = []
         for t in self.terms:
             w = self.weights[t]
-            arr = F.array(*[F.lit(float(x)) for x in w])
             b = self.term_bin(t)
-            c = F.when((b >= 0) & (b < len(w)), F.element_at(arr, b + 1)).otherwise(F.lit(0.0))
+            c = F.when((b >= 0) & (b < len(w)), F.element_at(_doubles(w), b + 1)).otherwise(F.lit(0.0))
             name = prefix + t.replace(" ", "_")
             out = out.withColumn(name, c)
             cols.append(F.col(name))
@@ -128,25 +133,67 @@ class AdditiveModel:
         return AdditiveModel.from_json(spark.read.text(path).first()[0])
 
 
-def _one_hot_fit(df: DataFrame, cols: list[str], label: str, reg: float):
-    enc = OneHotEncoder(inputCols=cols, outputCols=[c + "_oh" for c in cols], dropLast=False,
-                        handleInvalid="keep").fit(df)
-    asm = VectorAssembler(inputCols=[c + "_oh" for c in cols], outputCol="_x")
-    design = asm.transform(enc.transform(df))
-    lr = LogisticRegression(featuresCol="_x", labelCol=label, regParam=reg, elasticNetParam=0.0,
-                            standardization=False, maxIter=200, tol=1e-9).fit(design)
-    return enc, lr
-
-
-def _slot_weights(enc, lr, cols: list[str]) -> list[list[float]]:
-    sizes = list(enc.categorySizes)
-    coef = lr.coefficients.toArray()
-    widths = [s + 1 for s in sizes] if sum(s + 1 for s in sizes) == len(coef) else sizes
-    out, off = [], 0
-    for s, w in zip(sizes, widths):
-        out.append([float(coef[off + i]) for i in range(s)])
-        off += w
-    return out
+def _sums(bins: list[str], sizes: list[int], label: str, intercept: float, weights: np.ndarray):
+    """A function for ``mapInArrow``: each partition's row count, loss, gradient and curvature as one row of doubles."""
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    pairs = list(itertools.combinations(range(len(bins)), 2))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, gradient, curvature = np.zeros(3), np.zeros(starts[-1]), np.zeros((starts[-1], starts[-1]))
+        for batch in batches:
+            y = batch.column(label).to_numpy(zero_copy_only=False).astype(float)
+            rows = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in bins]
+            logit = intercept + sum(weights[start + r] for start, r in zip(starts, rows))
+            p = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+            w = p * (1 - p)
+            total += len(y), np.sum(np.logaddexp(0, logit) - y * logit), np.sum(p - y)
+            for k, r in enumerate(rows):
+                part = slice(starts[k], starts[k + 1])
+                gradient[part] += np.bincount(r, p - y, sizes[k])
+                curvature[range(*part.indices(starts[-1])), range(*part.indices(starts[-1]))] += np.bincount(r, w, sizes[k])
+            for i, j in pairs:
+                cells = np.bincount(rows[i] * sizes[j] + rows[j], w, sizes[i] * sizes[j])
+                curvature[starts[i]:starts[i + 1], starts[j]:starts[j + 1]] += cells.reshape(sizes[i], sizes[j])
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([total, gradient, curvature.ravel()]).tobytes()])], ["sums"])
+
+    return run
+
+
+def _fit_bins(df: DataFrame, bins: list[str], sizes: list[int], label: str, reg: float,
+              max_steps: int = 50, tol: float = 1e-10) -> tuple[float, list[list[float]]]:
+    """Intercept and one weight per bin of the L2-regularised logistic regression on one-hot ``bins``.
+
+    Newton's method: a handful of passes over the rows, whose sums have a size
+    that depends on the number of bins alone. A step that doesn't lower the
+    loss is halved.
+    """
+    n, positive = df.agg(F.count(F.lit(1)), F.sum(label)).first()
+    size = sum(sizes)
+    split = lambda w: [part.tolist() for part in np.split(w, np.cumsum(sizes)[:-1])]
+    if not n or positive in (0, n):  # one class: its probability is 1 whatever the features
+        return (math.inf if n and positive else -math.inf), split(np.zeros(size))
+    at, step, best = np.concatenate([[math.log(positive / (n - positive))], np.zeros(size)]), np.zeros(size + 1), math.inf
+    # every partition gives a matrix, so a small sample has few
+    few = df.select(label, *bins).coalesce(min(n // 50_000 + 1, 2 * df.sparkSession.sparkContext.defaultParallelism))
+    for _ in range(max_steps):
+        parts = few.mapInArrow(_sums(bins, sizes, label, at[0], at[1:]), "sums binary").rdd
+        sums = parts.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add) / n
+        loss = sums[1] + reg / 2 * at[1:] @ at[1:]
+        if loss > best + 1e-14:
+            step = step / 2
+            at = at - step
+            continue
+        upper = sums[3 + size:].reshape(size, size)
+        full = np.zeros((size + 1, size + 1))
+        full[1:, 1:] = upper + np.triu(upper, 1).T + reg * np.eye(size)
+        full[0, 1:] = full[1:, 0] = np.diag(upper)
+        full[0, 0] = np.diag(upper)[:sizes[0]].sum()
+        gradient = np.concatenate([sums[2:3], sums[3:3 + size] + reg * at[1:]])
+        step, best = -np.linalg.solve(full, gradient), loss
+        if -gradient @ step < tol:  # twice the loss that is left to gain
+            break
+        at = at + step
+    return float(at[0]), split(at[1:])
 
 
 def fit_additive(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str,
@@ -165,15 +212,17 @@ def fit_additive(train: DataFrame, numeric: Sequence[str], categorical: Sequence
 
     binned = model.with_bins(train).select(label, *[_bin(f) for f in model.features]).persist()
     main_cols = [_bin(f) for f in model.features]
-    enc, lr = _one_hot_fit(binned, main_cols, label, reg)
+    main_sizes = [n_bins[f] for f in model.features]
+    start, main = _fit_bins(binned, main_cols, main_sizes, label, reg)
 
     # residual structure of every pair of features on a coarse grid
-    design = VectorAssembler(inputCols=[c + "_oh" for c in main_cols], outputCol="_x").transform(enc.transform(binned))
-    resid = lr.transform(design).select(
-        *main_cols, (F.col(label) - vector_to_array("probability")[1]).alias("_r"))
+    logit = sum((F.element_at(_doubles(w), F.col(c) + 1) for c, w in zip(main_cols, main)), F.lit(start))
+    resid = binned.select(*main_cols, (F.col(label) - 1.0 / (1.0 + F.exp(-logit))).alias("_r"))
     cand = list(itertools.combinations(model.features, 2))
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), model.cell(a, b).alias("c"))
-                                for i, (a, b) in enumerate(cand)]))
+    resid = resid.select("_r", *[model.coarse(f).alias(f"_c{i}") for i, f in enumerate(model.features)])
+    cells = F.expr("explode(array(" + ", ".join(
+        f"named_struct('k', {k}, 'c', _c{i} * {pair_bins} + _c{j})"
+        for k, (i, j) in enumerate(itertools.combinations(range(len(model.features)), 2))) + "))")
     strength = (resid.select(cells.alias("_p"), "_r").groupBy("_p.k", "_p.c")
                 .agg(F.sum("_r").alias("s"), F.count(F.lit(1)).alias("n"))
                 .groupBy("k").agg(F.sum(F.col("s") * F.col("s") / F.col("n")).alias("score")).collect())
@@ -186,12 +235,8 @@ def fit_additive(train: DataFrame, numeric: Sequence[str], categorical: Sequence
         c = "_cell_" + a + "__" + b
         with_pairs = with_pairs.withColumn(c, model.cell(a, b))
         pair_cols.append(c)
-    enc2, lr2 = _one_hot_fit(with_pairs, main_cols + pair_cols, label, reg)
-    raw = dict(zip(model.terms, _slot_weights(enc2, lr2, main_cols + pair_cols)))
-    for t in model.terms:
-        size = model.n_bins[t] if " x " not in t else pair_bins * pair_bins
-        w = raw[t] + [0.0] * max(0, size - len(raw[t]))
-        raw[t] = w[:size]
+    start, weights = _fit_bins(with_pairs, main_cols + pair_cols, main_sizes + [pair_bins * pair_bins] * len(pair_cols), label, reg)
+    raw = dict(zip(model.terms, weights))
 
     # centre each term over the training rows
     counts = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), model.term_bin(t).alias("b"))
@@ -201,7 +246,7 @@ def fit_additive(train: DataFrame, numeric: Sequence[str], categorical: Sequence
     per_term: dict[int, dict[int, int]] = {}
     for r in tallies:
         per_term.setdefault(r["k"], {})[r["b"]] = r["count"]
-    intercept = float(lr2.intercept)
+    intercept = start
     for i, t in enumerate(model.terms):
         w = raw[t]
         cnt = per_term.get(i, {})
