@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from touchline.plans import action_tables, atomic_jobs, match_tables, state_tables
+from touchline.plans import action_tables, atomic_jobs, match_tables, model_jobs, state_tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -60,3 +60,9 @@ def test_actions_scan_reads_only_needed_columns(spark, sf_dir):
     plan = plan_of(state_tables.running_score(spark, sf_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "start_x" not in schema and "xg" not in schema
+
+
+def test_model_frames_and_scores_are_read_back(spark, sf_dir):
+    train, test = model_jobs.model_frames(spark, sf_dir)
+    for frame in (train, test, model_jobs.success_model_job(spark, sf_dir)):
+        assert "FileScan" not in plan_of(frame)
