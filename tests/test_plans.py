@@ -64,5 +64,5 @@ def test_actions_scan_reads_only_needed_columns(spark, sf_dir):
 
 def test_model_frames_and_scores_are_read_back(spark, sf_dir):
     train, test = model_jobs.model_frames(spark, sf_dir)
-    for frame in (train, test, model_jobs.success_model_job(spark, sf_dir)):
+    for frame in (train, test, model_jobs.success_model_job(spark, sf_dir), model_jobs.success_model_with_player(spark, sf_dir)):
         assert "FileScan" not in plan_of(frame)
