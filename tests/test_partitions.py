@@ -12,3 +12,8 @@ def test_actions_of_many_games_are_spread(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(tables, "PARTITION_ROWS", 100)
     rows = tables.read_table(spark, sf_dir, "actions").count()
     assert tables.read_actions(spark, sf_dir).rdd.getNumPartitions() == -(-rows // 100)
+
+
+def test_a_partition_holds_at_most_about_100_000_rows(spark):
+    frame = spark.range(100).withColumnRenamed("id", "game_id")
+    assert tables.partition_by_game(frame, 4_800_000).rdd.getNumPartitions() >= 48
