@@ -5,7 +5,9 @@ across batches with streaming de-duplication by id (its state is kept in the
 checkpoint), and writes every micro-batch into its own folder with overwrite.
 Replaying a batch after a stop therefore rewrites the same folder with the
 same rows, and restarting from the checkpoint neither loses nor repeats an
-event.
+event. The rows of a batch are kept while its tables are written, so the
+de-duplication runs once, and dealt by season and game, so that a season gets
+few files rather than one from every task.
 
 The de-duplication state holds every event id seen (events carry no event
 time to expire it by), so it lives in the RocksDB state store, on local disk
@@ -39,12 +41,15 @@ def start_landing(spark: SparkSession, source_dir: str, games: DataFrame, landed
     checked = R.validate(events).withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         good = batch.where(F.col("failed_rule").isNull()).drop("failed_rule")
         bad = batch.where(F.col("failed_rule").isNotNull())
         landed = R.with_competition(R.with_flat_location(good), games)
-        (landed.write.mode("overwrite").partitionBy("competition_id", "season_id")
+        (landed.repartitionByRange("competition_id", "season_id", "game_id", "index")
+               .write.mode("overwrite").partitionBy("competition_id", "season_id")
                .parquet(f"{landed_dir}/batch_id={batch_id}"))
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
