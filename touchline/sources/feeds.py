@@ -50,11 +50,16 @@ def _period(col: str = "matchPeriod"):
 
 
 def normalize_feed(raw: DataFrame, match_pattern: str = r"match=(\d+)") -> DataFrame:
-    """Feed events as flat rows in pitch metres, one row per event id."""
+    """Feed events as flat rows in pitch metres, one row per event id.
+
+    Copies go first: the feed's rows are narrower than the flat ones, and all
+    of them are shuffled by event id.
+    """
+    raw = raw.where(F.col("eventId").isNotNull()).dropDuplicates(["eventId"])
     pos = F.col("positions")
     px = lambda i: F.get(pos, i)["x"] * geo.PITCH_LENGTH / 100.0
     py = lambda i: (100.0 - F.get(pos, i)["y"]) * geo.PITCH_WIDTH / 100.0
-    out = raw.select(
+    return raw.select(
         F.col("eventId").alias("event_id"),
         F.regexp_extract("source_file", match_pattern, 1).cast("long").alias("match_id"),
         _period().alias("period_id"), F.col("eventSec").alias("time_seconds"),
@@ -63,7 +68,6 @@ def normalize_feed(raw: DataFrame, match_pattern: str = r"match=(\d+)") -> DataF
         px(0).alias("start_x"), py(0).alias("start_y"),
         F.coalesce(px(1), px(0)).alias("end_x"), F.coalesce(py(1), py(0)).alias("end_y"),
         "source_file")
-    return out.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
 
 
 def land_feed(spark: SparkSession, path: str, out_dir: str, fmt: str = "json", row_tag: str = "event",
